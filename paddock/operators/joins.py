@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides at most this many rows are broadcast; larger ones shuffle.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
+    side, and the fallback is the ordinary shuffle join (which AQE may still
+    turn into a broadcast at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
