@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import marts, reports
+from paddock.operators.current import dedupe_results
+from paddock.plans import approx, graphs, laps, marts, quality, racecraft, reports
 from paddock.plans.processed import dimensions, fact_final
+from paddock.session import new_run_folder
 from paddock.sources.tables import FeedArchive
 
 
@@ -178,3 +180,148 @@ def standings_progression(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_fact(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return fact_final(_archive(spark, root), feed)
+
+
+# Lap, pit-stop and result analytics -------------------------------------------
+
+
+def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+    return laps.fastest_laps(_archive(spark, root).lap_times)
+
+
+def lap_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lap_gaps(_archive(spark, root).lap_times)
+
+
+def position_changes(spark: SparkSession, root: str) -> DataFrame:
+    return laps.position_changes(_archive(spark, root).lap_times)
+
+
+def lap_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lap_consistency(_archive(spark, root).lap_times)
+
+
+def slow_lap_flags(spark: SparkSession, root: str) -> DataFrame:
+    return laps.slow_lap_flags(_archive(spark, root).lap_times)
+
+
+def lap_overtakes(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lap_overtakes(_archive(spark, root).lap_times)
+
+
+def laps_led(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return laps.laps_led(archive.lap_times, archive.races)
+
+
+def circuit_pace_trend(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return laps.circuit_pace_trend(archive.lap_times, archive.races)
+
+
+def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return laps.circuit_lap_records(archive.lap_times, archive.races, archive.circuits)
+
+
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    return laps.pit_stop_summary(_archive(spark, root).pit_stops)
+
+
+def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return laps.stint_lengths(archive.lap_times, archive.pit_stops)
+
+
+def team_pit_stop_ranking(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return laps.team_pit_stop_ranking(archive.pit_stops, archive.results, archive.races)
+
+
+def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
+    return racecraft.qualifying_best_times(_archive(spark, root).qualifying)
+
+
+def qualifying_vs_finish(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return racecraft.qualifying_vs_finish(archive.results, archive.qualifying)
+
+
+def retirement_rates(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return racecraft.retirement_rates(archive.results, archive.races)
+
+
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return racecraft.teammate_head_to_head(archive.results, archive.races)
+
+
+def winning_margins(spark: SparkSession, root: str) -> DataFrame:
+    return racecraft.winning_margins(_archive(spark, root).results)
+
+
+def grid_effect_regression(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return racecraft.grid_effect_regression(archive.results, archive.races)
+
+
+def dedupe_results_by_race_driver(spark: SparkSession, root: str) -> DataFrame:
+    return dedupe_results(_archive(spark, root).results)
+
+
+# Feed checks -------------------------------------------------------------------
+
+
+def _facts(archive: FeedArchive) -> dict[str, DataFrame]:
+    return {t: archive.table(t) for t in quality.FACT_FEEDS}
+
+
+def feed_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return quality.feed_quality_checks(_facts(archive), archive.races, archive.drivers)
+
+
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    first = archive.delivery_dates().agg(F.min("file_date")).first()[0]
+    return quality.delivery_reconciliation(_facts(archive), archive.races, first)
+
+
+def quarantine_bad_results(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined results rows, written to their own table and read back."""
+    archive = _archive(spark, root)
+    _clean, quarantined = quality.quarantine_split(
+        archive.results, archive.races, archive.drivers, archive.constructors
+    )
+    path = new_run_folder(spark, "quarantine") + "/results_quarantine"
+    quarantined.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_columns(_archive(spark, root).circuits)
+
+
+# Sketches and graphs -------------------------------------------------------------
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return approx.approx_distinct_drivers_per_season(archive.results, archive.races)
+
+
+def approx_lap_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_lap_time_percentiles(_archive(spark, root).lap_times)
+
+
+def approx_heavy_lap_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_lap_drivers(_archive(spark, root).lap_times)
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.teammate_components(_archive(spark, root).results)
+
+
+def driver_beat_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.driver_beat_rank(_archive(spark, root).results)
