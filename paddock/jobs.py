@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.current import dedupe_results
-from paddock.plans import approx, graphs, laps, marts, quality, racecraft, reports
+from paddock.operators.partitions import initial_race_table, replace_race_partitions
+from paddock.operators.upsert import bucket_column, merge_into_path, write_partitions
+from paddock.plans import approx, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip
+from paddock.plans.ingest import load_increment, load_snapshot
 from paddock.plans.processed import dimensions, fact_final
 from paddock.session import new_run_folder
+from paddock.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS
+from paddock.sources.lake import RACE_BUCKET, Lake, count_rows, row_count_frame
 from paddock.sources.tables import FeedArchive
 
+# Races per partition folder for the lap and pit-stop maintenance jobs.
+RACE_WIDTH = 25
+
 
 def _archive(spark: SparkSession, root: str) -> FeedArchive:
     return FeedArchive(spark, root)
@@ -325,3 +333,155 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_beat_rank(spark: SparkSession, root: str) -> DataFrame:
     return graphs.driver_beat_rank(_archive(spark, root).results)
+
+
+# Ingestion, refresh and table maintenance ------------------------------------------
+
+
+def _lake(spark: SparkSession, label: str) -> Lake:
+    return Lake(new_run_folder(spark, label))
+
+
+def _latest_delivery(archive: FeedArchive) -> str:
+    return archive.delivery_dates().agg(F.max("file_date")).first()[0]
+
+
+def _ingest_snapshot_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    archive = _archive(spark, root)
+    spec = FEEDS[feed]
+    lake = _lake(spark, f"ingest-{feed}")
+    load_snapshot(spark, lake, spec, archive.table(feed), _latest_delivery(archive))
+    return lake.read(spark, "processed", feed, list(spec.columns))
+
+
+def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """The circuits snapshot of the latest delivery, stored in the processed layer."""
+    return _ingest_snapshot_job(spark, root, "circuits")
+
+
+def ingest_races(spark: SparkSession, root: str) -> DataFrame:
+    """The races snapshot of the latest delivery, stored one folder per season."""
+    return _ingest_snapshot_job(spark, root, "races")
+
+
+def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_snapshot_job(spark, root, "constructors")
+
+
+def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_snapshot_job(spark, root, "drivers")
+
+
+def _ingest_fact_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Backfill a processed fact from every archived delivery in one pass, stored in race buckets."""
+    archive = _archive(spark, root)
+    spec = FEEDS[feed]
+    lake = _lake(spark, f"ingest-{feed}")
+    rows = fact_final(archive, feed).withColumn(RACE_BUCKET, lake.bucket())
+    write_partitions(rows, lake.path("processed", feed), RACE_BUCKET, mode="errorifexists")
+    return lake.read(spark, "processed", feed, list(spec.columns))
+
+
+def ingest_results(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_fact_job(spark, root, "results")
+
+
+def ingest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_fact_job(spark, root, "pit_stops")
+
+
+def ingest_lap_times(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_fact_job(spark, root, "lap_times")
+
+
+def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_fact_job(spark, root, "qualifying")
+
+
+def _lake_before(spark: SparkSession, archive: FeedArchive, label: str, file_date: str) -> tuple[str, Lake | None]:
+    """A lake holding every delivery before ``file_date``, replayed in order."""
+    root = new_run_folder(spark, label)
+    earlier = [r[0] for r in archive.delivery_dates().where(F.col("file_date") < file_date).collect()]
+    if earlier:
+        refresh.replay_deliveries(spark, archive, root, until=max(earlier))
+    return root, refresh.committed_lake(spark, root)
+
+
+def _load_delivery(spark: SparkSession, archive: FeedArchive, lake: Lake, file_date: str) -> DataFrame:
+    """Load one archived delivery: full dimension snapshots, then that day's fact rows."""
+    for spec in DIMENSION_FEEDS:
+        load_snapshot(spark, lake, spec, archive.table(spec.name), file_date)
+    for spec in FACT_FEEDS:
+        day = archive.table(spec.name).where(F.col("file_date") == file_date).drop("file_date")
+        load_increment(spark, lake, spec, day, file_date)
+    counts = {s.name: count_rows(spark, lake.path("processed", s.name)) for s in DIMENSION_FEEDS + FACT_FEEDS}
+    return row_count_frame(spark, counts)
+
+
+def ingest_batch(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Load all eight feeds of the latest (or given) delivery on top of every earlier one."""
+    archive = _archive(spark, root)
+    d = file_date or _latest_delivery(archive)
+    lake_root, lake = _lake_before(spark, archive, "ingest-batch", d)
+    lake = lake or Lake(f"{lake_root}/first")
+    return _load_delivery(spark, archive, lake, d)
+
+
+def refresh_delivery(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Ingest and refresh the latest (or given) delivery on top of every earlier one."""
+    archive = _archive(spark, root)
+    d = file_date or _latest_delivery(archive)
+    lake_root, lake = _lake_before(spark, archive, "refresh", d)
+    lake = lake or Lake(f"{lake_root}/first")
+    _load_delivery(spark, archive, lake, d)
+    return refresh.refresh_delivery(spark, lake, d)
+
+
+def replay_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the archive with a stop half-way and a restart; fact rows per delivery."""
+    archive = _archive(spark, root)
+    dates = sorted(r[0] for r in archive.delivery_dates().collect())
+    lake_root = new_run_folder(spark, "replay")
+    if dates:
+        refresh.replay_deliveries(spark, archive, lake_root, until=dates[len(dates) // 2])
+    return refresh.replay_deliveries(spark, archive, lake_root)
+
+
+def upsert_all_columns(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Merge the latest lap-time delivery into the table of every earlier lap."""
+    archive = _archive(spark, root)
+    laps = archive.lap_times
+    d = file_date or laps.agg(F.max("file_date")).first()[0]
+    path = new_run_folder(spark, "upsert-laps") + "/lap_times"
+    initial_race_table(laps.where(F.col("file_date") < d), path, width=RACE_WIDTH)
+    merge_into_path(
+        spark, path, laps.where(F.col("file_date") == d), ["raceId", "driverId", "lap"],
+        RACE_BUCKET, bucket_column("raceId", RACE_WIDTH),
+    )
+    return spark.read.parquet(path).select(*laps.columns)
+
+
+def overwrite_partitions(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Replace the race partitions the latest lap-time delivery touches."""
+    archive = _archive(spark, root)
+    laps = archive.lap_times
+    d = file_date or laps.agg(F.max("file_date")).first()[0]
+    path = new_run_folder(spark, "overwrite-laps") + "/lap_times"
+    initial_race_table(laps.where(F.col("file_date") < d), path, width=RACE_WIDTH)
+    replace_race_partitions(spark, path, laps.where(F.col("file_date") == d), width=RACE_WIDTH)
+    return spark.read.parquet(path).select(*laps.columns)
+
+
+def rerunnable_partition_append(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every pit-stop delivery in date order, each replacing the races it carries."""
+    archive = _archive(spark, root)
+    stops = archive.pit_stops
+    path = new_run_folder(spark, "append-stops") + "/pit_stops"
+    for (d,) in stops.select("file_date").distinct().orderBy("file_date").collect():
+        replace_race_partitions(spark, path, stops.where(F.col("file_date") == d), width=RACE_WIDTH)
+    return spark.read.parquet(path).select(*stops.columns)
+
+
+def raw_feed_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    archive = _archive(spark, root)
+    return roundtrip.raw_feed_roundtrip(spark, archive, new_run_folder(spark, "roundtrip") + "/raw", _latest_delivery(archive))
