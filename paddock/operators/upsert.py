@@ -172,9 +172,13 @@ def merge_into_path(
     order: str = "file_date",
     selected: Sequence[str] | None = None,
     clock=None,
+    fail_on_conflict: bool = True,
 ) -> None:
     """Upsert deliveries into the partitioned table at ``path``, rewriting touched partitions only.
 
+    With ``fail_on_conflict`` a conflicting delivery raises before any write;
+    without it, such deliveries are left out and the others applied.
+
     The partition value must be a function of the keys (a race bucket of
     ``race_id``), so a key can only live in the partition its incoming row
     names. The new contents of the touched partitions are checkpointed
@@ -188,7 +192,7 @@ def merge_into_path(
         else [c for c in incoming.columns if c != order] + ["created_date", "updated_date"]
     )
     if not path_exists(spark, path):
-        first = merge_rows(None, incoming, keys, order) if selected is None else merge_selected(
+        first = merge_rows(None, incoming, keys, order, fail_on_conflict) if selected is None else merge_selected(
             None, incoming, keys, selected, clock, order
         )
         write_partitions(first.withColumn(part, part_expr), path, part, mode="errorifexists")
@@ -209,7 +213,7 @@ def merge_into_path(
             .where(partition_filter(part, values, has_null))
             .select(*columns)
         )
-        merged = merge_rows(stored, src, keys, order) if selected is None else merge_selected(
+        merged = merge_rows(stored, src, keys, order, fail_on_conflict) if selected is None else merge_selected(
             stored, src, keys, selected, clock, order
         )
         new_contents = merged.withColumn(part, part_expr).checkpoint(eager=True)
