@@ -398,12 +398,14 @@ def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
     return _ingest_fact_job(spark, root, "qualifying")
 
 
-def _lake_before(spark: SparkSession, archive: FeedArchive, label: str, file_date: str) -> tuple[str, Lake | None]:
+def _lake_before(
+    spark: SparkSession, archive: FeedArchive, label: str, file_date: str, presentation: bool = True
+) -> tuple[str, Lake | None]:
     """A lake holding every delivery before ``file_date``, replayed in order."""
     root = new_run_folder(spark, label)
     earlier = [r[0] for r in archive.delivery_dates().where(F.col("file_date") < file_date).collect()]
     if earlier:
-        refresh.replay_deliveries(spark, archive, root, until=max(earlier))
+        refresh.replay_deliveries(spark, archive, root, until=max(earlier), presentation=presentation)
     return root, refresh.committed_lake(spark, root)
 
 
@@ -422,7 +424,7 @@ def ingest_batch(spark: SparkSession, root: str, file_date: str | None = None) -
     """Load all eight feeds of the latest (or given) delivery on top of every earlier one."""
     archive = _archive(spark, root)
     d = file_date or _latest_delivery(archive)
-    lake_root, lake = _lake_before(spark, archive, "ingest-batch", d)
+    lake_root, lake = _lake_before(spark, archive, "ingest-batch", d, presentation=False)
     lake = lake or Lake(f"{lake_root}/first")
     return _load_delivery(spark, archive, lake, d)
 

@@ -37,8 +37,9 @@ def replace_race_partitions(
         # Null-safe anti-join: a NULL race is its own partition and is replaced
         # only when the delivery carries NULL-race rows.
         kept = stored.join(races, stored[race_col].eqNullSafe(races[race_col]), "left_anti")
-        new_contents = kept.unionByName(incoming).checkpoint(eager=True)
-        write_partitions(new_contents, path, BUCKET)
+        # The dynamic overwrite swaps bucket folders only at commit, so reading
+        # the buckets being replaced is safe, also for retried tasks.
+        write_partitions(kept.unionByName(incoming), path, BUCKET)
     finally:
         incoming.unpersist()
 

@@ -181,9 +181,9 @@ def merge_into_path(
 
     The partition value must be a function of the keys (a race bucket of
     ``race_id``), so a key can only live in the partition its incoming row
-    names. The new contents of the touched partitions are checkpointed
-    before the overwrite, because they are computed from the files being
-    replaced.
+    names. The job may read the partitions it replaces: a dynamic overwrite
+    writes to a staging folder and swaps the partition folders only when the
+    job commits, so a retried task still finds the old files.
     """
     part_expr = part_expr if part_expr is not None else F.col(part)
     columns = (
@@ -216,7 +216,6 @@ def merge_into_path(
         merged = merge_rows(stored, src, keys, order, fail_on_conflict) if selected is None else merge_selected(
             stored, src, keys, selected, clock, order
         )
-        new_contents = merged.withColumn(part, part_expr).checkpoint(eager=True)
-        write_partitions(new_contents, path, part)
+        write_partitions(merged.withColumn(part, part_expr), path, part)
     finally:
         staged.unpersist()

@@ -130,7 +130,7 @@ def _refresh_standings(spark: SparkSession, out: str, rows: DataFrame) -> None:
         return
     stored = spark.read.parquet(f"{out}/results").drop(BUCKET)
     fresh = standings_by_driver_id(stored, races.where(F.col("race_year").isin(years)))
-    write_partitions(fresh.checkpoint(eager=True), f"{out}/standings", "race_year")
+    write_partitions(fresh, f"{out}/standings", "race_year")
 
 
 def standings_by_driver_id(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -295,10 +295,12 @@ def race_order_handler(out: str):
             rows = incoming.drop(BUCKET)
             if stored is not None:
                 rows = stored.unionByName(rows)
-            current = current_laps(rows).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH)).checkpoint(eager=True)
+            current = current_laps(rows).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH))
             write_partitions(current, f"{out}/current_laps", BUCKET)
+            # The order is rebuilt from the laps just stored, so it reads the new files.
+            fresh = _read_buckets(spark, f"{out}/current_laps", T.StructType(lap_schema.fields), buckets, has_null)
             write_partitions(
-                running_order(current.drop(BUCKET)).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH)),
+                running_order(fresh).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH)),
                 f"{out}/race_order", BUCKET,
             )
         finally:
