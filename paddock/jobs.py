@@ -487,3 +487,12 @@ def rerunnable_partition_append(spark: SparkSession, root: str) -> DataFrame:
 def raw_feed_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     archive = _archive(spark, root)
     return roundtrip.raw_feed_roundtrip(spark, archive, new_run_folder(spark, "roundtrip") + "/raw", _latest_delivery(archive))
+
+
+def championship_clinch_round(spark: SparkSession, root: str) -> DataFrame:
+    """The race at which each season's champion became uncatchable on points."""
+    archive = _archive(spark, root)
+    races = archive.races.select(
+        F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date")
+    )
+    return reports.championship_clinch_round(fact_final(archive, "results"), races)

@@ -14,6 +14,36 @@ from pyspark.sql import functions as F
 
 from paddock.operators.shaping import keep_lowest
 
+# Reference SQL (DuckDB dialect) for the current version of every lap, as a CTE body.
+CURRENT_LAPS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY raceId, driverId, lap ORDER BY file_date DESC, milliseconds ASC NULLS LAST) AS rn
+  FROM lap_times
+  WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL)
+WHERE rn = 1
+"""
+
+# Reference SQL for the current version of every pit stop, as a CTE body.
+CURRENT_STOPS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY raceId, driverId, stop ORDER BY file_date DESC, milliseconds ASC NULLS LAST) AS rn
+  FROM pit_stops
+  WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL)
+WHERE rn = 1
+"""
+
+# Reference SQL for one results row per race and driver over the whole history.
+DEDUPED_RESULTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY raceId, driverId
+    ORDER BY resultId ASC NULLS LAST, file_date DESC NULLS LAST, positionOrder ASC NULLS FIRST, grid ASC NULLS FIRST) AS rn
+  FROM results)
+WHERE rn = 1
+"""
+
 
 def not_null(cols: Sequence[str]) -> Column:
     cond = F.lit(True)

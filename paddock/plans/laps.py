@@ -1,8 +1,8 @@
 """Lap-time and pit-stop analytics over the current versions of the feeds.
 
 Per-car work (a driver in one race) is grouped by (raceId, driverId), which is
-bounded by a race distance, so a driver holding a tenth of all laps spreads
-over as many tasks as he has races. Per-race and per-circuit extremes are
+bounded by a race distance, so a driver holding a tenth of all laps is spread
+over as many groups as the races that driver entered. Per-race and per-circuit extremes are
 taken with a partial aggregate joined back, never by sorting a whole circuit.
 """
 
@@ -11,10 +11,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.current import current_laps, current_stops, dedupe_results
+from paddock.operators.current import CURRENT_LAPS_SQL, CURRENT_STOPS_SQL, current_laps, current_stops, dedupe_results
 
 CAR = ["raceId", "driverId"]
 
+# Reference SQL (DuckDB) for the fastest laps of every race, ties kept.
+FASTEST_LAPS_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL}),
+best AS (SELECT raceId, min(milliseconds) AS milliseconds FROM cur GROUP BY raceId)
+SELECT c.raceId, c.driverId, c.lap, c.milliseconds, c.time
+FROM cur c JOIN best b ON c.raceId = b.raceId AND c.milliseconds = b.milliseconds
+"""
+
+# Reference SQL for per-car lap statistics.
+LAP_CONSISTENCY_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL})
+SELECT raceId, driverId, count(*) AS laps, avg(milliseconds) AS mean_ms, stddev_samp(milliseconds) AS stddev_ms,
+       min(milliseconds) AS best_ms, max(milliseconds) AS worst_ms
+FROM cur WHERE milliseconds IS NOT NULL GROUP BY raceId, driverId
+"""
+
+# Reference SQL for first and last recorded positions per car.
+POSITION_CHANGES_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL})
+SELECT raceId, driverId, min(lap) AS first_lap, max(lap) AS last_lap,
+       arg_min(position, lap) AS first_position, arg_max(position, lap) AS last_position,
+       count(*) AS laps_recorded,
+       arg_min(position, lap) - arg_max(position, lap) AS positions_gained
+FROM cur GROUP BY raceId, driverId
+"""
+
+# Reference SQL for laps led per driver and season.
+LAPS_LED_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL})
+SELECT r.year AS race_year, c.driverId, count(*) AS laps_led, count(DISTINCT c.raceId) AS races_led
+FROM cur c JOIN races r ON c.raceId = r.raceId
+WHERE c.position = 1 AND r.year IS NOT NULL
+GROUP BY r.year, c.driverId
+"""
+
+# Reference SQL for stops per car and race.
+PIT_STOP_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_STOPS_SQL})
+SELECT raceId, driverId, count(*) AS stops, sum(milliseconds) AS total_stop_ms, max(milliseconds) AS longest_stop_ms,
+       min(lap) AS first_stop_lap, max(lap) AS last_stop_lap
+FROM cur GROUP BY raceId, driverId
+"""
+
 
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every current lap equal to its race's fastest lap."""

@@ -217,3 +217,74 @@ def standings_progression(processed_results: DataFrame, races: DataFrame) -> Dat
         F.sum(F.col("points").cast("double")).over(w).alias("cumulative_points"),
         F.count(F.lit(1)).over(w).alias("race_count"),
     )
+
+
+def championship_clinch_round(processed_results: DataFrame, races: DataFrame) -> DataFrame:
+    """For every season, the first race after which the champion could no longer be caught.
+
+    The champion is the season's unique leader on points (by driver id). After
+    each race of a season (in calendar order), the champion's running total is
+    compared with the best running total of any rival and with the most
+    points still available: the sum, over the remaining races, of the best
+    score any car took in that race. The season is clinched at the first race
+    where the lead exceeds what remains. Running totals are per (season,
+    driver) windows; the race-level running maxima see one row per race.
+    ``races`` carries ``race_id``, ``race_year`` and the raw ``race_date``.
+    """
+    events = processed_results.select("race_id", "driver_id", F.col("points").cast("double").alias("pts")).join(
+        races.where(F.col("race_year").isNotNull() & F.col("race_date").isNotNull()), "race_id"
+    ).where(F.col("driver_id").isNotNull())
+    season_order = Window.partitionBy("race_year").orderBy("race_date", "race_id")
+    race_rows = events.groupBy("race_year", "race_id", "race_date").agg(
+        F.coalesce(F.max("pts"), F.lit(0.0)).alias("race_max")
+    )
+    race_rows = race_rows.withColumn("round_no", F.row_number().over(season_order)).withColumn(
+        "remaining_max",
+        F.coalesce(
+            F.sum("race_max").over(season_order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)
+        ),
+    ).withColumn("season_races", F.count(F.lit(1)).over(Window.partitionBy("race_year")))
+    per_race = (
+        events.join(race_rows.select("race_year", "race_id", "round_no"), ["race_year", "race_id"])
+        .groupBy("race_year", "driver_id", "round_no")
+        .agg(F.sum("pts").alias("pts"))
+    )
+    running = Window.partitionBy("race_year", "driver_id").orderBy("round_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    per_race = per_race.withColumn("cum", F.sum("pts").over(running))
+    totals = per_race.groupBy("race_year", "driver_id").agg(F.sum("pts").alias("total"))
+    leaders = totals.withColumn("_r", F.rank().over(Window.partitionBy("race_year").orderBy(F.desc("total")))).where(
+        F.col("_r") == 1
+    )
+    champions = (
+        leaders.groupBy("race_year")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("driver_id").alias("champion_id"))
+        .where(F.col("_n") == 1)
+        .select("race_year", "champion_id")
+    )
+    flagged = per_race.join(champions, "race_year").withColumn("_champ", F.col("driver_id") == F.col("champion_id"))
+    per_round = flagged.groupBy("race_year", "round_no").agg(
+        F.max(F.when(F.col("_champ"), F.col("cum"))).alias("_champ_cum"),
+        F.max(F.when(~F.col("_champ"), F.col("cum"))).alias("_rival_cum"),
+    )
+    so_far = Window.partitionBy("race_year").orderBy("round_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rounds = (
+        race_rows.join(champions, "race_year")
+        .join(per_round, ["race_year", "round_no"], "left")
+        .withColumn("champion_points", F.coalesce(F.max("_champ_cum").over(so_far), F.lit(0.0)))
+        .withColumn("rival_points", F.coalesce(F.max("_rival_cum").over(so_far), F.lit(0.0)))
+        .withColumn("lead", F.col("champion_points") - F.col("rival_points"))
+        .where(F.col("lead") > F.col("remaining_max"))
+    )
+    first = Window.partitionBy("race_year").orderBy("round_no")
+    clinch = rounds.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1)
+    return champions.join(clinch.drop("champion_id"), "race_year", "left").select(
+        "race_year",
+        F.col("champion_id").alias("driver_id"),
+        F.col("race_id").alias("clinch_race_id"),
+        F.col("round_no").cast("int").alias("clinch_round"),
+        "season_races",
+        "lead",
+        F.col("remaining_max").alias("points_remaining"),
+    )
