@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.shaping import keep_lowest
+from paddock.operators.shaping import pick_first
 
 # Reference SQL (DuckDB dialect) for the current version of every lap, as a CTE body.
 CURRENT_LAPS_SQL = """
@@ -52,38 +52,24 @@ def not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def current_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    cluster: Sequence[str] | None = None,
-    tie_break: Sequence[Column] | None = None,
-) -> DataFrame:
-    """Latest-delivery row per fully present key.
+def current_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Latest-delivery row per fully present key, the smallest milliseconds among ties.
 
-    ``cluster`` (a prefix of ``keys``) hash-partitions the rows first, so the
-    dedupe window and any later per-car window or aggregate on a superset of
-    ``cluster`` reuse one shuffle.
+    The choice is a map-side-combined aggregate, so repeated copies of a row
+    collapse before the shuffle, however many there are.
     """
-    if tie_break is None:
-        tie_break = [F.col("milliseconds").asc_nulls_last()]
     rows = df.where(not_null(keys))
-    if cluster:
-        rows = rows.repartition(*cluster)
-    return keep_lowest(rows, list(keys), [F.col("file_date").desc(), *tie_break])
+    return pick_first(rows, list(keys), [("file_date", "desc", "last", "date"), ("milliseconds", "asc", "last", "num")])
 
 
 def current_laps(lap_times: DataFrame) -> DataFrame:
-    """One row per (raceId, driverId, lap): the latest delivery, then the fastest copy.
-
-    Rows are clustered by car (race and driver), which bounds every task by one
-    car's laps in one race, however many rows a long-serving driver holds.
-    """
-    return current_rows(lap_times, ["raceId", "driverId", "lap"], cluster=["raceId", "driverId"])
+    """One row per (raceId, driverId, lap): the latest delivery, then the fastest copy."""
+    return current_rows(lap_times, ["raceId", "driverId", "lap"])
 
 
 def current_stops(pit_stops: DataFrame) -> DataFrame:
     """One row per (raceId, driverId, stop): the latest delivery, then the shortest copy."""
-    return current_rows(pit_stops, ["raceId", "driverId", "stop"], cluster=["raceId", "driverId"])
+    return current_rows(pit_stops, ["raceId", "driverId", "stop"])
 
 
 def dedupe_results(results: DataFrame) -> DataFrame:
@@ -92,13 +78,13 @@ def dedupe_results(results: DataFrame) -> DataFrame:
     The lowest resultId wins; then the latest delivery; then the smallest
     positionOrder and grid (NULL first).
     """
-    return keep_lowest(
+    return pick_first(
         results,
         ["raceId", "driverId"],
         [
-            F.col("resultId").asc_nulls_last(),
-            F.col("file_date").desc_nulls_last(),
-            F.col("positionOrder").asc_nulls_first(),
-            F.col("grid").asc_nulls_first(),
+            ("resultId", "asc", "last", "num"),
+            ("file_date", "desc", "last", "date"),
+            ("positionOrder", "asc", "first", "num"),
+            ("grid", "asc", "first", "num"),
         ],
     )

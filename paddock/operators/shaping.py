@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import delivery_clock, full_name, race_timestamp
@@ -53,23 +53,32 @@ def shape_feed(
     return raw.select(*[exprs[c].alias(c) for c in spec.columns])
 
 
-def keep_lowest(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
-    """One row per group (NULLs equal) chosen by ``order``; a row_number window.
+def pick_first(df: DataFrame, group: Sequence[str], order: Sequence[tuple]) -> DataFrame:
+    """One row per group (NULLs equal): the first row in ``order``.
 
-    Unlike ``dropDuplicates`` the survivor is deterministic.
+    ``order`` lists ``(column, "asc" | "desc", "first" | "last", kind)`` where
+    ``kind`` is ``"num"`` or ``"date"`` (``yyyy-MM-dd`` text). The sort keys are
+    encoded into one struct so that the choice is a ``min_by`` aggregate:
+    Spark combines it map-side, so a group made of many repeated copies is
+    reduced before the shuffle instead of landing whole in one task.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    parts = []
+    for i, (name, direction, nulls, kind) in enumerate(order):
+        value = F.col(name)
+        if kind == "date":
+            value = F.datediff(F.to_date(value), F.lit("1970-01-01"))
+        if direction == "desc":
+            value = -value
+        flag = F.col(name).isNotNull() if nulls == "first" else F.col(name).isNull()
+        parts += [flag.alias(f"_f{i}"), value.alias(f"_v{i}")]
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(*group).agg(F.min_by(row, F.struct(*parts)).alias("_row")).select("_row.*")
 
 
 def dedupe_results_in_delivery(raw_results: DataFrame, delivery: str = "file_date") -> DataFrame:
     """Within each delivery keep one row per race and driver: the lowest result id."""
-    return keep_lowest(
+    return pick_first(
         raw_results,
         ["raceId", "driverId", delivery],
-        [F.col("resultId").asc_nulls_last(), F.col("positionOrder").asc_nulls_last()],
+        [("resultId", "asc", "last", "num"), ("positionOrder", "asc", "last", "num")],
     )
