@@ -62,13 +62,24 @@ def current_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pick_first(rows, list(keys), [("file_date", "desc", "last", "date"), ("milliseconds", "asc", "last", "num")])
 
 
-def current_laps(lap_times: DataFrame) -> DataFrame:
-    """One row per (raceId, driverId, lap): the latest delivery, then the fastest copy."""
+def current_laps(lap_times: DataFrame, *extra: str, narrow: bool = False) -> DataFrame:
+    """One row per (raceId, driverId, lap): the latest delivery, then the fastest copy.
+
+    With ``narrow`` or ``extra`` columns, only the keys, ``file_date``,
+    ``milliseconds`` and the extra columns are kept, projected before the
+    choice so the scan reads nothing else; otherwise every column is kept.
+    """
+    if extra or narrow:
+        wanted = dict.fromkeys(["raceId", "driverId", "lap", "milliseconds", "file_date", *extra])
+        lap_times = lap_times.select(*wanted)
     return current_rows(lap_times, ["raceId", "driverId", "lap"])
 
 
-def current_stops(pit_stops: DataFrame) -> DataFrame:
+def current_stops(pit_stops: DataFrame, *extra: str, narrow: bool = False) -> DataFrame:
     """One row per (raceId, driverId, stop): the latest delivery, then the shortest copy."""
+    if extra or narrow:
+        wanted = dict.fromkeys(["raceId", "driverId", "stop", "milliseconds", "file_date", *extra])
+        pit_stops = pit_stops.select(*wanted)
     return current_rows(pit_stops, ["raceId", "driverId", "stop"])
 
 

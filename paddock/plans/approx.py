@@ -28,7 +28,7 @@ def approx_distinct_drivers_per_season(results: DataFrame, races: DataFrame) ->
 
 
 def approx_lap_time_percentiles(lap_times: DataFrame) -> DataFrame:
-    laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = current_laps(lap_times, narrow=True).where(F.col("milliseconds").isNotNull())
     agg = laps.groupBy("raceId").agg(
         F.count(F.lit(1)).alias("laps"),
         F.percentile_approx("milliseconds", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),

@@ -61,7 +61,7 @@ FROM cur GROUP BY raceId, driverId
 
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every current lap equal to its race's fastest lap."""
-    laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = current_laps(lap_times, "time").where(F.col("milliseconds").isNotNull())
     best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     return laps.join(best, ["raceId", "milliseconds"], "left_semi").select(
         "raceId", "driverId", "lap", "milliseconds", "time"
@@ -70,7 +70,7 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
 
 def lap_gaps(lap_times: DataFrame) -> DataFrame:
     """Running race time per car after every lap and its gap to the leader on that lap."""
-    laps = current_laps(lap_times).select(
+    laps = current_laps(lap_times, narrow=True).select(
         "raceId", "driverId", "lap", F.coalesce("milliseconds", F.lit(0)).cast("long").alias("ms")
     )
     running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,7 +83,7 @@ def lap_gaps(lap_times: DataFrame) -> DataFrame:
 
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Positions gained from a car's first to its last recorded lap."""
-    agg = current_laps(lap_times).groupBy(*CAR).agg(
+    agg = current_laps(lap_times, "position").groupBy(*CAR).agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.min_by("position", "lap").alias("first_position"),
@@ -95,7 +95,7 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
 
 def lap_consistency(lap_times: DataFrame) -> DataFrame:
     """Count, mean, sample spread, best and worst lap of each car in each race."""
-    laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = current_laps(lap_times, narrow=True).where(F.col("milliseconds").isNotNull())
     return laps.groupBy(*CAR).agg(
         F.count(F.lit(1)).alias("laps"),
         F.avg("milliseconds").alias("mean_ms"),
@@ -107,7 +107,7 @@ def lap_consistency(lap_times: DataFrame) -> DataFrame:
 
 def slow_lap_flags(lap_times: DataFrame, factor: float = 1.2) -> DataFrame:
     """Laps slower than ``factor`` times the car's lower-median lap in that race."""
-    laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = current_laps(lap_times, narrow=True).where(F.col("milliseconds").isNotNull())
     medians = laps.groupBy(*CAR).agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY milliseconds)").cast("int").alias("median_ms")
     )
@@ -120,7 +120,7 @@ def slow_lap_flags(lap_times: DataFrame, factor: float = 1.2) -> DataFrame:
 
 def lap_overtakes(lap_times: DataFrame) -> DataFrame:
     """On-track gains and losses per car from consecutive current laps."""
-    laps = current_laps(lap_times)
+    laps = current_laps(lap_times, "position")
     w = Window.partitionBy(*CAR).orderBy("lap")
     prev_lap = F.lag("lap").over(w)
     prev_pos = F.lag("position").over(w)
@@ -138,7 +138,7 @@ def lap_overtakes(lap_times: DataFrame) -> DataFrame:
 
 def laps_led(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Laps and races led per driver and season."""
-    leading = current_laps(lap_times).where(F.col("position") == 1).select("raceId", "driverId")
+    leading = current_laps(lap_times, "position").where(F.col("position") == 1).select("raceId", "driverId")
     seasons = races.select("raceId", F.col("year").alias("race_year")).where(F.col("race_year").isNotNull())
     return leading.join(seasons, "raceId").groupBy("race_year", "driverId").agg(
         F.count(F.lit(1)).alias("laps_led"),
@@ -152,7 +152,7 @@ def circuit_pace_trend(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     Laps are first reduced per race (a partial aggregate), so the join to
     races and the final grouping see one row per race, not per lap.
     """
-    laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = current_laps(lap_times, narrow=True).where(F.col("milliseconds").isNotNull())
     per_race = laps.groupBy("raceId").agg(
         F.count(F.lit(1)).alias("_laps"),
         F.sum(F.col("milliseconds").cast("long")).alias("_sum"),
@@ -171,7 +171,7 @@ def circuit_pace_trend(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Every current lap equal to its circuit's all-time fastest lap."""
-    laps = current_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = current_laps(lap_times, narrow=True).where(F.col("milliseconds").isNotNull())
     venues = races.select("raceId", "circuitId", F.col("year").alias("race_year")).join(
         circuits.select("circuitId", F.col("name").alias("circuit_name")), "circuitId"
     )
@@ -186,7 +186,7 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Stops, total and longest stop time and stop laps per car and race."""
-    return current_stops(pit_stops).groupBy(*CAR).agg(
+    return current_stops(pit_stops, "lap").groupBy(*CAR).agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum(F.col("milliseconds").cast("long")).alias("total_stop_ms"),
         F.max("milliseconds").alias("longest_stop_ms"),
@@ -201,9 +201,9 @@ def stint_lengths(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     Stop laps and laps are merged into one ordered stream per car; the running
     count of stops before a lap is its stint, so no lap is paired with a stop.
     """
-    laps = current_laps(lap_times).select(*CAR, "lap", "milliseconds", F.lit(0).alias("_kind"))
+    laps = current_laps(lap_times, narrow=True).select(*CAR, "lap", "milliseconds", F.lit(0).alias("_kind"))
     stops = (
-        current_stops(pit_stops)
+        current_stops(pit_stops, "lap")
         .where(F.col("lap").isNotNull())
         .select(*CAR, "lap")
         .distinct()
@@ -228,7 +228,7 @@ def stint_lengths(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 def team_pit_stop_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Teams ranked per season by mean pit-stop time (stops under a minute)."""
-    stops = current_stops(pit_stops).where(F.col("milliseconds") < 60000).select(*CAR, "milliseconds")
+    stops = current_stops(pit_stops, narrow=True).where(F.col("milliseconds") < 60000).select(*CAR, "milliseconds")
     teams = dedupe_results(results).where(F.col("constructorId").isNotNull()).select(*CAR, "constructorId")
     seasons = races.select("raceId", F.col("year").alias("race_year")).where(F.col("race_year").isNotNull())
     agg = stops.join(teams, CAR).join(seasons, "raceId").groupBy("race_year", "constructorId").agg(
