@@ -83,12 +83,16 @@ def current_stops(pit_stops: DataFrame, *extra: str, narrow: bool = False) -> Da
     return current_rows(pit_stops, ["raceId", "driverId", "stop"])
 
 
-def dedupe_results(results: DataFrame) -> DataFrame:
+def dedupe_results(results: DataFrame, *extra: str) -> DataFrame:
     """One results row per (raceId, driverId), NULLs equal, over the whole history.
 
     The lowest resultId wins; then the latest delivery; then the smallest
-    positionOrder and grid (NULL first).
+    positionOrder and grid (NULL first). With ``extra`` columns, only those and
+    the ordering columns are kept, so the scan reads nothing else.
     """
+    if extra:
+        wanted = dict.fromkeys(["raceId", "driverId", "resultId", "file_date", "positionOrder", "grid", *extra])
+        results = results.select(*wanted)
     return pick_first(
         results,
         ["raceId", "driverId"],

@@ -109,7 +109,7 @@ def driver_beat_rank(
     number of drivers that beat a summed over races, is a rank per race.
     """
     rows = (
-        dedupe_results(results)
+        dedupe_results(results, "position")
         .where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("position").isNotNull())
         .select("raceId", "driverId", "position")
     )

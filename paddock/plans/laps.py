@@ -229,7 +229,7 @@ def stint_lengths(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 def team_pit_stop_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Teams ranked per season by mean pit-stop time (stops under a minute)."""
     stops = current_stops(pit_stops, narrow=True).where(F.col("milliseconds") < 60000).select(*CAR, "milliseconds")
-    teams = dedupe_results(results).where(F.col("constructorId").isNotNull()).select(*CAR, "constructorId")
+    teams = dedupe_results(results, "constructorId").where(F.col("constructorId").isNotNull()).select(*CAR, "constructorId")
     seasons = races.select("raceId", F.col("year").alias("race_year")).where(F.col("race_year").isNotNull())
     agg = stops.join(teams, CAR).join(seasons, "raceId").groupBy("race_year", "constructorId").agg(
         F.count(F.lit(1)).alias("stops"), F.avg("milliseconds").alias("mean_stop_ms")
