@@ -146,9 +146,14 @@ def partition_filter(part: str, values: list, has_null: bool):
 
 
 def write_partitions(df: DataFrame, path: str, part: str, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``part``; with overwrite, only its partitions are replaced."""
+    """Write ``df`` partitioned by ``part``; with overwrite, only its partitions are replaced.
+
+    The rebalance hint clusters rows by partition value so each folder gets few
+    files, and lets AQE split a skewed (hot) partition across several tasks
+    and merge small ones.
+    """
     (
-        df.repartition(part)
+        df.hint("rebalance", part)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)

@@ -60,7 +60,7 @@ def replace_table(df: DataFrame, path: str, partition: str | None = None) -> Non
     """Replace a whole table; with ``partition``, one folder per value (NULL its own)."""
     writer = df.write.mode("overwrite")
     if partition:
-        writer = df.repartition(partition).write.mode("overwrite").partitionBy(partition)
+        writer = df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
     writer.parquet(path)
 
 
