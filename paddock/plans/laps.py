@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.current import CURRENT_LAPS_SQL, CURRENT_STOPS_SQL, current_laps, current_stops, dedupe_results
+from paddock.operators.current import (
+    CURRENT_LAPS_SQL,
+    CURRENT_STOPS_SQL,
+    DEDUPED_RESULTS_SQL,
+    current_laps,
+    current_stops,
+    dedupe_results,
+)
 
 CAR = ["raceId", "driverId"]
 
@@ -59,6 +66,70 @@ FROM cur GROUP BY raceId, driverId
 """
 
 
+# Reference SQL for running race time and gap to the leader after every lap.
+LAP_GAPS_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL}),
+e AS (SELECT raceId, driverId, lap,
+             sum(coalesce(milliseconds, 0)) OVER (PARTITION BY raceId, driverId ORDER BY lap) AS elapsed_ms
+      FROM cur)
+SELECT raceId, driverId, lap, elapsed_ms,
+       elapsed_ms - min(elapsed_ms) OVER (PARTITION BY raceId, lap) AS gap_ms
+FROM e
+"""
+
+# Reference SQL for laps slower than 1.2 times the car's lower-median lap.
+SLOW_LAP_FLAGS_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL}),
+t AS (SELECT * FROM cur WHERE milliseconds IS NOT NULL),
+m AS (SELECT raceId, driverId, quantile_disc(milliseconds, 0.5) AS median_ms FROM t GROUP BY raceId, driverId)
+SELECT t.raceId, t.driverId, t.lap, t.milliseconds, m.median_ms, t.milliseconds / m.median_ms AS ratio
+FROM t JOIN m USING (raceId, driverId)
+WHERE t.milliseconds > 1.2 * m.median_ms
+"""
+
+# Reference SQL for on-track gains and losses per car.
+LAP_OVERTAKES_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL}),
+c AS (SELECT raceId, driverId,
+             CASE WHEN lag(lap) OVER w = lap - 1 AND lag(position) OVER w IS NOT NULL AND position IS NOT NULL
+                  THEN lag(position) OVER w - position END AS change
+      FROM cur WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap))
+SELECT raceId, driverId, count(*) FILTER (WHERE change > 0) AS gains, count(*) FILTER (WHERE change < 0) AS losses,
+       coalesce(sum(change), 0) AS net_change
+FROM c GROUP BY raceId, driverId
+"""
+
+# Reference SQL for mean and best lap per circuit and season.
+CIRCUIT_PACE_TREND_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL})
+SELECT r.circuitId, r.year AS race_year, count(DISTINCT c.raceId) AS races, count(*) AS laps,
+       avg(c.milliseconds) AS mean_lap_ms, min(c.milliseconds) AS best_lap_ms
+FROM cur c JOIN races r ON c.raceId = r.raceId
+WHERE c.milliseconds IS NOT NULL AND r.year IS NOT NULL AND r.circuitId IS NOT NULL
+GROUP BY r.circuitId, r.year
+"""
+
+# Reference SQL for the all-time fastest lap at every circuit, ties kept.
+CIRCUIT_LAP_RECORDS_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL}),
+l AS (SELECT r.circuitId, ci.name AS circuit_name, c.raceId, r.year AS race_year, c.driverId, c.lap, c.milliseconds
+      FROM cur c JOIN races r ON c.raceId = r.raceId JOIN circuits ci ON r.circuitId = ci.circuitId
+      WHERE c.milliseconds IS NOT NULL)
+SELECT * FROM l WHERE milliseconds = (SELECT min(milliseconds) FROM l l2 WHERE l2.circuitId = l.circuitId)
+"""
+
+# Reference SQL for teams ranked per season by mean stop time under a minute.
+TEAM_PIT_STOP_RANKING_SQL = f"""
+WITH s AS ({CURRENT_STOPS_SQL}),
+d AS ({DEDUPED_RESULTS_SQL}),
+a AS (SELECT r.year AS race_year, d.constructorId, count(*) AS stops, avg(s.milliseconds) AS mean_stop_ms
+      FROM s JOIN d ON s.raceId = d.raceId AND s.driverId = d.driverId JOIN races r ON s.raceId = r.raceId
+      WHERE s.milliseconds < 60000 AND d.constructorId IS NOT NULL AND r.year IS NOT NULL
+      GROUP BY r.year, d.constructorId)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY mean_stop_ms) AS INTEGER) AS team_rank FROM a
+"""
+
+
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every current lap equal to its race's fastest lap."""
     laps = current_laps(lap_times, "time").where(F.col("milliseconds").isNotNull())
