@@ -130,6 +130,23 @@ SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY mean_stop_ms) AS INT
 """
 
 
+# Reference SQL for stints between pit stops.
+STINT_LENGTHS_SQL = f"""
+WITH l AS ({CURRENT_LAPS_SQL}),
+s AS (SELECT DISTINCT raceId, driverId, lap FROM ({CURRENT_STOPS_SQL}) WHERE lap IS NOT NULL),
+tagged AS (
+  SELECT l.raceId, l.driverId, l.lap, l.milliseconds,
+         (SELECT count(*) FROM s WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap < l.lap) AS raw_stint
+  FROM l),
+g AS (SELECT raceId, driverId, raw_stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+             avg(milliseconds) AS avg_lap_ms
+      FROM tagged GROUP BY raceId, driverId, raw_stint)
+SELECT raceId, driverId, CAST(row_number() OVER (PARTITION BY raceId, driverId ORDER BY raw_stint) AS INTEGER) AS stint,
+       first_lap, last_lap, laps, avg_lap_ms
+FROM g
+"""
+
+
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every current lap equal to its race's fastest lap."""
     laps = current_laps(lap_times, "time").where(F.col("milliseconds").isNotNull())

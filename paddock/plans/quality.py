@@ -12,6 +12,44 @@ from paddock.functions.scalars import is_clock_time
 FACT_FEEDS = ("results", "qualifying", "pit_stops", "lap_times")
 
 
+def _fact_checks_sql(feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, 'null_race_id' AS "check", count(*) FILTER (WHERE raceId IS NULL) AS bad_rows FROM {feed}
+UNION ALL SELECT '{feed}', 'repeated_row', (SELECT count(*) FROM {feed}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed}))
+UNION ALL SELECT '{feed}', 'unknown_race', count(*) FROM {feed} f
+  WHERE f.raceId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM races r WHERE r.raceId = f.raceId)
+UNION ALL SELECT '{feed}', 'unknown_driver', count(*) FROM {feed} f
+  WHERE f.driverId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM drivers d WHERE d.driverId = f.driverId)"""
+
+
+# Reference SQL (DuckDB) for rule violations per feed and check.
+FEED_QUALITY_CHECKS_SQL = "\nUNION ALL".join(_fact_checks_sql(f) for f in FACT_FEEDS) + """
+UNION ALL SELECT 'results', 'repeated_race_driver',
+  (SELECT count(*) FROM results) - (SELECT count(*) FROM (SELECT DISTINCT raceId, driverId, file_date FROM results))
+UNION ALL SELECT 'races', 'bad_time', count(*) FILTER (WHERE time IS NOT NULL AND NOT regexp_full_match(time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')) FROM races
+UNION ALL SELECT 'races', 'null_year', count(*) FILTER (WHERE year IS NULL) FROM races
+UNION ALL SELECT 'drivers', 'null_name_part', count(*) FILTER (WHERE name.forename IS NULL OR name.surname IS NULL) FROM drivers
+UNION ALL SELECT 'drivers', 'shared_full_name', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM drivers WHERE name.forename IS NOT NULL AND name.surname IS NOT NULL
+  GROUP BY name.forename, name.surname HAVING count(*) >= 2)
+"""
+
+# Reference SQL for results rows that cannot join to a race, driver or team.
+QUARANTINE_BAD_RESULTS_SQL = """
+SELECT r.resultId, r.raceId, r.driverId, r.constructorId, r.file_date,
+  CASE WHEN r.raceId IS NULL THEN 'null_race_id'
+       WHEN NOT EXISTS (SELECT 1 FROM races x WHERE x.raceId = r.raceId) THEN 'unknown_race'
+       WHEN r.driverId IS NULL OR NOT EXISTS (SELECT 1 FROM drivers x WHERE x.driverId = r.driverId) THEN 'unknown_driver'
+       WHEN r.constructorId IS NULL OR NOT EXISTS (SELECT 1 FROM constructors x WHERE x.constructorId = r.constructorId)
+         THEN 'unknown_constructor' END AS reason
+FROM results r
+WHERE r.raceId IS NULL
+   OR NOT EXISTS (SELECT 1 FROM races x WHERE x.raceId = r.raceId)
+   OR r.driverId IS NULL OR NOT EXISTS (SELECT 1 FROM drivers x WHERE x.driverId = r.driverId)
+   OR r.constructorId IS NULL OR NOT EXISTS (SELECT 1 FROM constructors x WHERE x.constructorId = r.constructorId)
+"""
+
+
 def _check(feed: str, check: str, bad_rows: Column, frame: DataFrame) -> DataFrame:
     return frame.agg(bad_rows.cast("long").alias("bad_rows")).select(
         F.lit(feed).alias("feed"), F.lit(check).alias("check"), F.coalesce("bad_rows", F.lit(0)).alias("bad_rows")
