@@ -2,8 +2,8 @@
 
 Loading deliveries one by one with ``MERGE`` semantics (match on plain key
 equality, update every matched row, insert the rest, never delete) has a
-closed form that Spark can compute over the whole history at once with one
-shuffle on the key:
+closed form that Spark can compute over the whole history at once, with
+aggregates per key joined back to the rows:
 
 * a row whose key has a NULL part never matches, so it is inserted as is;
 * a key is first inserted by its first delivery ``F``, with as many copies as
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST = "_first_delivery"
@@ -100,28 +100,32 @@ def upsert_history(
             rows = rows.where(~F.col(order).isin(failed))
 
     present = _all_present(keys)
-    by_key = Window.partitionBy(*keys)
-    tagged = rows.withColumn("_matchable", present)
-    # Keys with a NULL part fall into one window group each per NULL pattern; the
-    # aggregates are ignored for them below, so the group only costs a sort.
-    with_bounds = tagged.withColumn(
-        FIRST, F.when(F.col("_matchable"), F.min(order).over(by_key)).otherwise(F.col(order))
-    ).withColumn(LAST, F.when(F.col("_matchable"), F.max(order).over(by_key)).otherwise(F.col(order)))
-    with_copies = with_bounds.withColumn(
-        COPIES,
-        F.when(
-            F.col("_matchable"),
-            F.sum(F.when(F.col(order) == F.col(FIRST), 1).otherwise(0)).over(by_key),
-        ).otherwise(F.lit(1)),
+    matchable = rows.where(present)
+    # Per key: first and last delivery, and how many copies the first one carried.
+    # These are partial aggregates, so a key repeated in a large share of all
+    # rows is counted map-side; the join back lets AQE split such a hot key.
+    per_delivery = matchable.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = per_delivery.groupBy(*keys).agg(
+        F.min(order).alias(FIRST),
+        F.max(order).alias(LAST),
+        F.min_by("_n", order).alias(COPIES),
     )
     # The first delivery's rows are the stored copies as they are; a later
     # delivery's single row stands for every stored copy of its key.
-    replicated = with_copies.withColumn(
-        "_rep",
-        F.when(F.col(order) == F.col(FIRST), F.lit(1)).otherwise(F.col(COPIES)),
+    versions = (
+        matchable.join(bounds, list(keys))
+        .withColumn("_rep", F.when(F.col(order) == F.col(FIRST), F.lit(1)).otherwise(F.col(COPIES)))
+        .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_rep").cast("int"))))
+        .drop("_rep", "_i")
     )
-    out = replicated.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_rep").cast("int"))))
-    return out.drop("_matchable", "_rep", "_i")
+    # A key with a NULL part never matches: each such row is its own version.
+    loose = (
+        rows.where(~present)
+        .withColumn(FIRST, F.col(order))
+        .withColumn(LAST, F.col(order))
+        .withColumn(COPIES, F.lit(1).cast("long"))
+    )
+    return versions.unionByName(loose)
 
 
 def final_state(history: DataFrame, order: str = "file_date") -> DataFrame:

@@ -74,8 +74,6 @@ def merge_selected(
     matched rows keep every other column and their ``created_date`` and get
     ``updated_date`` = clock of the latest delivery that matched them.
     """
-    from pyspark.sql import Window
-
     check_conflicts(stored, incoming, keys, order)
     clock_fn = resolve_clock(clock)
     inc = incoming.withColumn(SEQ, F.col(order).cast("string")).withColumn(
@@ -90,25 +88,26 @@ def merge_selected(
             .withColumn(SEQ, F.lit(""))
             .unionByName(inc)
         )
-    w = Window.partitionBy(*keys)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    latest = F.max_by(F.struct(*update_cols, F.col(SEQ).alias("_s")), F.col(SEQ)).over(w)
-    out = (
-        rows.withColumn("_m", present)
-        .withColumn(FIRST, F.when(F.col("_m"), F.min(SEQ).over(w)).otherwise(F.col(SEQ)))
-        .withColumn(LAST, F.when(F.col("_m"), F.max(SEQ).over(w)).otherwise(F.col(SEQ)))
-        .withColumn("_latest", latest)
-        .where(F.col(SEQ) == F.col(FIRST))
+    matchable = rows.where(present)
+    # Per-key aggregates (combined map-side), joined back to each key's first rows.
+    bounds = matchable.groupBy(*keys).agg(
+        F.min(SEQ).alias(FIRST),
+        F.max(SEQ).alias(LAST),
+        F.max_by(F.struct(*update_cols), F.col(SEQ)).alias("_latest"),
     )
+    out = matchable.join(bounds, list(keys)).where(F.col(SEQ) == F.col(FIRST))
     updated = F.col(LAST) != F.col(FIRST)
     for c in update_cols:
         out = out.withColumn(c, F.when(updated, F.col(f"_latest.{c}")).otherwise(F.col(c)))
     out = out.withColumn(
         "updated_date", F.when(updated, clock_fn(F.col(LAST))).otherwise(F.col("updated_date"))
-    )
-    return out.drop("_m", "_latest", FIRST, LAST, SEQ, order)
+    ).drop("_latest", FIRST, LAST)
+    # Rows whose key has a NULL part never match and are kept as they are.
+    out = out.unionByName(rows.where(~present))
+    return out.drop(SEQ, order)
 
 
 # Stored tables ------------------------------------------------------------------

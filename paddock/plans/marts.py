@@ -183,14 +183,13 @@ def selective_upsert_history(
     if failed:
         source = source.where(~F.col(order).isin(failed))
     clock_fn = resolve_clock(clock)
-    w = Window.partitionBy(*keys)
-    latest = F.max_by(F.struct(*update_cols), F.col(order)).over(w)
-    out = (
-        source.withColumn(FIRST, F.min(order).over(w))
-        .withColumn(LAST, F.max(order).over(w))
-        .withColumn("_latest", latest)
-        .where(F.col(order) == F.col(FIRST))
+    # Per-key aggregates (combined map-side), joined back to the first delivery's rows.
+    bounds = source.groupBy(*keys).agg(
+        F.min(order).alias(FIRST),
+        F.max(order).alias(LAST),
+        F.max_by(F.struct(*update_cols), F.col(order)).alias("_latest"),
     )
+    out = source.join(bounds, list(keys)).where(F.col(order) == F.col(FIRST))
     updated = F.col(LAST) != F.col(FIRST)
     for c in update_cols:
         out = out.withColumn(c, F.when(updated, F.col(f"_latest.{c}")).otherwise(F.col(c)))
