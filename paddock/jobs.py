@@ -89,52 +89,64 @@ def full_rebuild_race_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dominant_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers with at least 50 top-ten finishes, by mean scored points per finish."""
     return reports.dominant_drivers(marts.calculated_race_results_after_all(_archive(spark, root)))
 
 
 def dominant_drivers_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """Dominant drivers within 2011-2020 and 2001-2010, the minimum counted inside each era."""
     calc = marts.calculated_race_results_after_all(_archive(spark, root))
     return reports.dominance_by_era(calc, "driver_name", 50)
 
 
 def dominant_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Teams with at least 100 top-ten car finishes, by mean scored points per finish."""
     return reports.dominant_teams(marts.calculated_team_results_after_all(_archive(spark, root)))
 
 
 def dominant_teams_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """Dominant teams within 2011-2020 and 2001-2010, the minimum counted inside each era."""
     teams = marts.calculated_team_results_after_all(_archive(spark, root))
     return reports.dominance_by_era(teams, "team_name", 100)
 
 
 def driver_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying drivers ranked by mean scored points (ties share a rank)."""
     return reports.driver_ranking(marts.calculated_race_results_after_all(_archive(spark, root)))
 
 
 def team_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying teams ranked by mean scored points (ties share a rank)."""
     return reports.team_ranking(marts.calculated_team_results_after_all(_archive(spark, root)))
 
 
 def top_driver_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Season-by-season scored points of the top ten ranked drivers, ties included."""
     return reports.top_driver_trend(marts.calculated_race_results_after_all(_archive(spark, root)))
 
 
 def top_team_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Season-by-season scored points of the top five ranked teams, ties included."""
     return reports.top_team_trend(marts.calculated_team_results_after_all(_archive(spark, root)))
 
 
 def season_champions(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver ranked first in a season's standings."""
     return reports.season_champions(driver_standings(spark, root))
 
 
 def constructor_champions(spark: SparkSession, root: str) -> DataFrame:
+    """Every team ranked first in a season's standings."""
     return reports.constructor_champions(constructor_standings(spark, root))
 
 
 def driver_career_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Starts, wins, podiums, points and first and last season per driver name."""
     return reports.driver_career_totals(race_results(spark, root))
 
 
 def circuit_winners(spark: SparkSession, root: str) -> DataFrame:
+    """Wins per driver at each circuit location, with the latest winning season."""
     return reports.circuit_winners(race_results(spark, root))
 
 
@@ -165,17 +177,20 @@ def season_snapshot(spark: SparkSession, root: str, race_year: int | None = None
 
 
 def rows_per_race(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per race in the processed results and the wide table, a load check."""
     archive = _archive(spark, root)
     return reports.rows_per_race(fact_final(archive, "results"), marts.race_results_after_all(archive))
 
 
 def driver_standings_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Season standings keyed by driver id, so namesakes are never pooled."""
     archive = _archive(spark, root)
     dims = dimensions(archive, archive.latest_delivery("results"))
     return reports.driver_standings_by_id(fact_final(archive, "results"), dims["races"], dims["drivers"])
 
 
 def standings_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Running season points of every driver after each race entered."""
     archive = _archive(spark, root)
     races = archive.races.select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date")
@@ -187,6 +202,7 @@ def standings_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def processed_fact(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """A processed fact table after every delivery was upserted in date order."""
     return fact_final(_archive(spark, root), feed)
 
 
@@ -194,87 +210,106 @@ def processed_fact(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest lap of every race, all laps tying the record kept."""
     return laps.fastest_laps(_archive(spark, root).lap_times)
 
 
 def lap_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Running race time and gap to the leader of every car after every lap."""
     return laps.lap_gaps(_archive(spark, root).lap_times)
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Positions gained from each car's first to its last recorded lap."""
     return laps.position_changes(_archive(spark, root).lap_times)
 
 
 def lap_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, spread, best and worst lap per car and race."""
     return laps.lap_consistency(_archive(spark, root).lap_times)
 
 
 def slow_lap_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Laps more than 1.2 times slower than the car's median lap in the race."""
     return laps.slow_lap_flags(_archive(spark, root).lap_times)
 
 
 def lap_overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """On-track position gains and losses per car and race."""
     return laps.lap_overtakes(_archive(spark, root).lap_times)
 
 
 def laps_led(spark: SparkSession, root: str) -> DataFrame:
+    """Laps and races led per driver and season."""
     archive = _archive(spark, root)
     return laps.laps_led(archive.lap_times, archive.races)
 
 
 def circuit_pace_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and best lap per circuit and season."""
     archive = _archive(spark, root)
     return laps.circuit_pace_trend(archive.lap_times, archive.races)
 
 
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    """The all-time fastest race lap at every circuit, with who set it and when."""
     archive = _archive(spark, root)
     return laps.circuit_lap_records(archive.lap_times, archive.races, archive.circuits)
 
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stops, total and longest stop time and stop laps per car and race."""
     return laps.pit_stop_summary(_archive(spark, root).pit_stops)
 
 
 def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Each car's race split into stints between pit stops."""
     archive = _archive(spark, root)
     return laps.stint_lengths(archive.lap_times, archive.pit_stops)
 
 
 def team_pit_stop_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Teams ranked per season by mean pit-stop time under a minute."""
     archive = _archive(spark, root)
     return laps.team_pit_stop_ranking(archive.pit_stops, archive.results, archive.races)
 
 
 def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying session times in milliseconds and each car's best."""
     return racecraft.qualifying_best_times(_archive(spark, root).qualifying)
 
 
 def qualifying_vs_finish(spark: SparkSession, root: str) -> DataFrame:
+    """Places gained between the best qualifying position and the finish."""
     archive = _archive(spark, root)
     return racecraft.qualifying_vs_finish(archive.results, archive.qualifying)
 
 
 def retirement_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of unclassified finishes per team and season."""
     archive = _archive(spark, root)
     return racecraft.retirement_rates(archive.results, archive.races)
 
 
 def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """How often each of two team-mates finished ahead, per season and team."""
     archive = _archive(spark, root)
     return racecraft.teammate_head_to_head(archive.results, archive.races)
 
 
 def winning_margins(spark: SparkSession, root: str) -> DataFrame:
+    """The winner's margin over the runner-up in every race."""
     return racecraft.winning_margins(_archive(spark, root).results)
 
 
 def grid_effect_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, the least-squares line of finishing order on grid slot."""
     archive = _archive(spark, root)
     return racecraft.grid_effect_regression(archive.results, archive.races)
 
 
 def dedupe_results_by_race_driver(spark: SparkSession, root: str) -> DataFrame:
+    """One results row per race and driver over the whole history, lowest result id first."""
     return dedupe_results(_archive(spark, root).results)
 
 
@@ -286,11 +321,13 @@ def _facts(archive: FeedArchive) -> dict[str, DataFrame]:
 
 
 def feed_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations per feed: NULL keys, repeats, unknown references, bad times."""
     archive = _archive(spark, root)
     return quality.feed_quality_checks(_facts(archive), archive.races, archive.drivers)
 
 
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and late rows per fact feed and delivery."""
     archive = _archive(spark, root)
     first = archive.delivery_dates().agg(F.min("file_date")).first()[0]
     return quality.delivery_reconciliation(_facts(archive), archive.races, first)
@@ -308,6 +345,7 @@ def quarantine_bad_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, stddev, min and max of every circuits column, as text."""
     return quality.profile_columns(_archive(spark, root).circuits)
 
 
@@ -315,23 +353,28 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct drivers per season (HyperLogLog++, 1% rsd)."""
     archive = _archive(spark, root)
     return approx.approx_distinct_drivers_per_season(archive.results, archive.races)
 
 
 def approx_lap_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile lap time of every race."""
     return approx.approx_lap_time_percentiles(_archive(spark, root).lap_times)
 
 
 def approx_heavy_lap_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers holding at least 1% of all lap rows, found without counting every driver."""
     return approx.approx_heavy_lap_drivers(_archive(spark, root).lap_times)
 
 
 def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Families of drivers linked by having been team-mates, directly or through others."""
     return graphs.teammate_components(_archive(spark, root).results)
 
 
 def driver_beat_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Random-walk score of drivers over who finished ahead of whom."""
     return graphs.driver_beat_rank(_archive(spark, root).results)
 
 
@@ -365,10 +408,12 @@ def ingest_races(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
+    """The constructors snapshot of the latest delivery, stored in the processed layer."""
     return _ingest_snapshot_job(spark, root, "constructors")
 
 
 def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The drivers snapshot of the latest delivery, with the full name, stored in the processed layer."""
     return _ingest_snapshot_job(spark, root, "drivers")
 
 
@@ -383,18 +428,22 @@ def _ingest_fact_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
+    """The processed results after every delivery, stored in race buckets."""
     return _ingest_fact_job(spark, root, "results")
 
 
 def ingest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    """The processed pit stops after every delivery, stored in race buckets."""
     return _ingest_fact_job(spark, root, "pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, root: str) -> DataFrame:
+    """The processed lap times after every delivery, stored in race buckets."""
     return _ingest_fact_job(spark, root, "lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
+    """The processed qualifying after every delivery, stored in race buckets."""
     return _ingest_fact_job(spark, root, "qualifying")
 
 
@@ -485,6 +534,7 @@ def rerunnable_partition_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_feed_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed written in its delivered format and read back, with differences counted."""
     archive = _archive(spark, root)
     return roundtrip.raw_feed_roundtrip(spark, archive, new_run_folder(spark, "roundtrip") + "/raw", _latest_delivery(archive))
 
