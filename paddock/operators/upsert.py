@@ -67,14 +67,21 @@ def merge_selected(
     update_cols: Sequence[str],
     clock=None,
     order: str = "file_date",
+    fail_on_conflict: bool = True,
 ) -> DataFrame:
     """Upsert that changes only ``update_cols`` on a match and keeps audit stamps.
 
     Inserted rows get ``created_date`` = clock and a NULL ``updated_date``;
     matched rows keep every other column and their ``created_date`` and get
-    ``updated_date`` = clock of the latest delivery that matched them.
+    ``updated_date`` = clock of the latest delivery that matched them. Without
+    ``fail_on_conflict``, deliveries that would fail their load are left out.
     """
-    check_conflicts(stored, incoming, keys, order)
+    if fail_on_conflict:
+        check_conflicts(stored, incoming, keys, order)
+    else:
+        failed = failing_deliveries(_sequenced(stored, incoming, order), keys, SEQ)
+        if failed:
+            incoming = incoming.where(~F.col(order).isin(failed))
     clock_fn = resolve_clock(clock)
     inc = incoming.withColumn(SEQ, F.col(order).cast("string")).withColumn(
         "created_date", clock_fn(F.col(order).cast("string"))
