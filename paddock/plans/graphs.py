@@ -38,12 +38,19 @@ def teammate_links(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, links
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum: equal for equal edge sets."""
+    mixed = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed.cast("decimal(38,0)")), F.bit_xor(mixed)).first())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id of each node's component (large-star / small-star rounds).
 
     ``links`` holds undirected edges (u, v). Each round is two aggregations
     and two joins; the number of rounds grows with the log of the component
-    diameter, not with the number of nodes.
+    diameter, not with the number of nodes. Rounds go on until the edges no
+    longer change, so the answer is always complete.
     """
     edges = _cut(
         links.select("u", "v")
@@ -51,7 +58,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         .where(F.col("u") != F.col("v"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    seen = _fingerprint(edges)
+    while seen[0]:
         # Large star: every larger neighbour of u is attached to u's smallest neighbour (or u).
         m = edges.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("_m", "u"))
         large = (
@@ -72,11 +80,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
             .unionByName(small.select(F.col("b").alias("u"), F.col("a").alias("v")))
             .distinct()
         )
-        changed = not (
-            new_edges.exceptAll(edges).isEmpty() and edges.exceptAll(new_edges).isEmpty()
-        )
-        edges = new_edges
-        if not changed:
+        edges, before, seen = new_edges, seen, _fingerprint(new_edges)
+        if seen == before:
             break
     label = edges.groupBy("u").agg(F.min("v").alias("_m"))
     return (
@@ -98,7 +103,6 @@ def driver_beat_rank(
     results: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 1000,
 ) -> DataFrame:
     """Stationary random-walk score over "finished behind" links between drivers.
 
@@ -107,6 +111,9 @@ def driver_beat_rank(
     race, what flows into v is the sum of s(a)/W(a) over drivers classified
     behind v, a running sum over the race ordered by position. W(a), the
     number of drivers that beat a summed over races, is a rank per race.
+
+    Every round shrinks the change by the damping factor, so the walk always
+    gets below the tolerance and no round limit is needed.
     """
     rows = (
         dedupe_results(results, "position")
@@ -128,7 +135,7 @@ def driver_beat_rank(
         Window.unboundedPreceding, Window.currentRow
     )
     dangling = nodes.where(F.col("_w") == 0).count() / n
-    for _ in range(max_iterations):
+    while True:
         share = scores.select("driverId", F.when(F.col("_w") > 0, F.col("s") / F.col("_w")).alias("x"))
         flows = races.join(share, "driverId").select(
             "raceId", "driverId", "position", F.coalesce("x", F.lit(0.0)).alias("x")

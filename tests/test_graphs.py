@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from paddock.plans.graphs import driver_beat_rank, teammate_components
+from paddock.plans.graphs import connected_components, driver_beat_rank, teammate_components
 
 RESULTS = (
     "resultId bigint, raceId bigint, driverId bigint, constructorId bigint, position int, "
@@ -55,3 +55,12 @@ def test_beat_rank_matches_power_iteration(spark):
     for d in nodes:
         assert abs(got[d] - s[idx[d]]) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_long_chain_of_team_mates_is_one_component(spark):
+    """A chain links 60 drivers only through one another; one family must come out."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)], "u long, v long")
+    nodes = spark.createDataFrame([(i,) for i in range(62)], "u long")
+    found = {r["u"]: r["component_id"] for r in connected_components(nodes, links).collect()}
+    assert {found[i] for i in range(61)} == {0}
+    assert found[61] == 61
