@@ -86,6 +86,19 @@ def word_hashes(texts: pa.Array, lower: bool) -> Iterator[tuple[int, np.ndarray,
         yield first, mix(np.add.reduceat(terms, starts - starts[0])), np.searchsorted(starts, at)
 
 
+def byte_grams(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, hashes of all runs of ``n`` UTF-8 bytes of some rows, the row of each)."""
+    data, bounds = text_buffers(texts)
+    for first, last in chunks(bounds):
+        part = data[bounds[first] : bounds[last]].astype(np.uint64)
+        code = np.zeros(max(0, len(part) - n + 1), np.uint64)
+        for i in range(n):
+            code = code * np.uint64(257) + part[i : len(code) + i] + np.uint64(1)
+        row = np.repeat(np.arange(last - first), np.diff(bounds[first : last + 1]))
+        inside = row[: len(code)] == row[n - 1 :]
+        yield first, mix(code[inside] + np.uint64(n << 56)), row[: len(code)][inside]
+
+
 def windows(words: np.ndarray, k: int) -> np.ndarray:
     """Hash of the ``k`` words from each position on; shorter than ``words`` by k - 1."""
     n = max(0, len(words) - k + 1)
