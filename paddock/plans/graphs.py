@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.current import dedupe_results
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+from paddock.session import cut_lineage
 
 
 def teammate_links(results: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +49,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     diameter, not with the number of nodes. Rounds go on until the edges no
     longer change, so the answer is always complete.
     """
-    edges = _cut(
+    edges = cut_lineage(
         links.select("u", "v")
         .unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         .where(F.col("u") != F.col("v"))
@@ -75,7 +72,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             m2.select(F.col("u").alias("a"), F.col("_m").alias("b"))
         )
         small = small.where(F.col("a") != F.col("b"))
-        new_edges = _cut(
+        new_edges = cut_lineage(
             small.select(F.col("a").alias("u"), F.col("b").alias("v"))
             .unionByName(small.select(F.col("b").alias("u"), F.col("a").alias("v")))
             .distinct()
@@ -123,12 +120,12 @@ def driver_beat_rank(
     by_race = Window.partitionBy("raceId").orderBy("position")
     beaten_by = rows.withColumn("_ahead", (F.rank().over(by_race) - 1).cast("long"))
     out_weight = beaten_by.groupBy("driverId").agg(F.sum("_ahead").alias("_w"))
-    races = _cut(rows.repartition("raceId"))
-    nodes = _cut(out_weight)
+    races = cut_lineage(rows.repartition("raceId"))
+    nodes = cut_lineage(out_weight)
     n = nodes.count()
     if n == 0:
         return nodes.select("driverId", F.lit(0.0).alias("score"), F.lit(1).alias("score_rank"))
-    scores = _cut(nodes.select("driverId", "_w", F.lit(1.0 / n).alias("s")))
+    scores = cut_lineage(nodes.select("driverId", "_w", F.lit(1.0 / n).alias("s")))
     teleport = (1.0 - damping) / n
     race_total = Window.partitionBy("raceId")
     at_or_ahead = Window.partitionBy("raceId").orderBy("position").rangeBetween(
@@ -150,7 +147,7 @@ def driver_beat_rank(
             "driverId", "_w", "s",
             (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("s_new"),
         )
-        new = _cut(new)
+        new = cut_lineage(new)
         # One pass gives both the change and the mass held by drivers never beaten.
         stats = new.agg(
             F.sum(F.abs(F.col("s_new") - F.col("s"))).alias("delta"),

@@ -8,9 +8,10 @@ and tests set their own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -42,15 +43,31 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    Where none is configured, a session whose executors all run on this machine
+    gets a fresh local folder; on a cluster that is an error, because every
+    executor would write to its own disk.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for stored tables"
-        )
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for stored tables")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, so that later work never repeats what led to it."""
+    context = df.sparkSession.sparkContext
+    root = shared_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under the shared root."""
     return f"{shared_root(spark)}/paddock-runs/{label}-{uuid.uuid4().hex[:12]}"
