@@ -24,6 +24,7 @@ Work per stage:
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,19 +33,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.lookups import join_facts
 from paddock.llm.scratch import Scratch
 from paddock.llm.wordhash import list_column, mix, shingle_sets
 from paddock.plans.graphs import connected_components
 
 #: Shingles in a block of a group that is compared exactly (3 MB of hashes).
 BLOCK_SHINGLES = 400_000
-#: Ids of candidate documents that may be broadcast (16 MB); beyond it the texts are shuffled to them.
-BROADCAST_IDS = 2_000_000
 
-SET_SCHEMA = (
-    "doc_id long, n_shingles long, set_a long, set_b long, main boolean, band int, segments int, keep int, "
-    "whole array<long>, deleted array<long>"
-)
+#: Rows of two kinds: a document's size and set fingerprint (``plan`` null), and its signatures.
+SET_SCHEMA = "doc_id long, n_shingles long, plan long, signature long, set_b long"
 
 
 def max_difference(total: int, percent: int) -> int:
@@ -82,47 +80,69 @@ def allocation(band: int, percent: int, chance_cost: float = 100.0) -> tuple[int
     return best[1:]
 
 
-def signatures(shingles: np.ndarray, band: int, percent: int) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """(whole segments, how many of the rarest to keep, their signatures, those of deletion segments)."""
+def signatures(shingles: np.ndarray, band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """(how many of the rarest to keep, signatures of whole segments, those of deletion segments).
+
+    Of the band's whole segments a document needs as many as its own size asks
+    for, and the band's spare ones. It takes the largest: what is left out
+    depends on a segment's content alone, so partners leave out alike.
+    """
     firsts, n = size_bands(percent), len(shingles)
     whole, loose = allocation(band, percent)
-    partner = min(firsts[band + 1] - 1, n * 100 // percent)
-    keep = max(0, max_difference(n + partner, percent) - 2 * loose + 1)
+    needed = lambda total: max(0, max_difference(total, percent) - 2 * loose + 1)
+    keep = needed(n + min(firsts[band + 1] - 1, n * 100 // percent))
+    spare = whole - needed(2 * (firsts[band + 1] - 1))
     segment = ((shingles >> np.uint64(20)) % np.uint64(whole + loose)).astype(np.int64)
     order = np.argsort(segment)
     values = mix(shingles[order] ^ np.uint64(0xD6E8FEB86659FD93))
     ends = np.searchsorted(segment[order], np.arange(whole + loose + 1))
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
     salts = mix(np.arange(whole + loose, dtype=np.uint64) + np.uint64((band + 1) << 32))
-    sums = running[ends[1:]] - running[ends[:-1]] + salts
-    near = np.concatenate([sums[whole:], np.repeat(sums[whole:], np.diff(ends[whole:])) - values[ends[whole] :]])
-    return whole, min(keep, whole), mix(sums[:whole]), mix(near) if loose else near
+    sums = mix(running[ends[1:]] - running[ends[:-1]] + salts)
+    if keep:
+        sizes = np.diff(ends[: whole + 1])
+        chosen = sums[:whole][np.lexsort((sums[:whole], -sizes))[: keep + spare]]
+    else:
+        chosen = sums[:0]
+    if not loose:
+        return keep, chosen, sums[:0]
+    rest = np.repeat((running[ends[1:]] - running[ends[:-1]] + salts)[whole:], np.diff(ends[whole:])) - values[ends[whole] :]
+    return keep, chosen, np.concatenate([sums[whole:], mix(rest)])
 
 
 def _describe(percent: int, words: int):
     """Task function: each document's set size, set fingerprint and segment signatures."""
+    firsts = size_bands(percent)
+
+    def bands_of(n: int) -> list[int]:
+        """The size bands in which a set can meet a similar but different one."""
+        own = bisect_right(firsts, n) - 1
+        near = [x for x in (own, own + 1) if n and (x == own or 100 * n >= percent * firsts[x])]
+        return [x for x in near if max_difference(n + min(firsts[x + 1] - 1, n * 100 // percent), percent)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = np.array(size_bands(percent))
         for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
-                n = len(found)
-                a, b = (int(mix(found ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
-                band = int(np.searchsorted(firsts, n, "right")) - 1
-                bands = [x for x in (band, band + 1) if n and (x == band or 100 * n >= percent * firsts[x])]
-                bands = [x for x in bands if max_difference(n + min(int(firsts[x + 1]) - 1, n * 100 // percent), percent)]
-                for i, x in enumerate(bands):
-                    rows.append((doc_id, n, a, b, i == 0, x, *signatures(found, x, percent)))
-                if not bands:
-                    rows.append((doc_id, n, a, b, True, -1, 0, 0, found[:0], found[:0]))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32())
-            columns = list(zip(*rows, strict=True)) or [[]] * 10
-            arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [*arrays, list_column(list(columns[8])), list_column(list(columns[9]))],
-                names=[x.split()[0] for x in SET_SCHEMA.split(", ")],
-            )
+            sizes, marks, plans, made = [], [], [], []
+            for row, found in enumerate(shingle_sets(batch.column(1), words)):
+                sizes.append(len(found))
+                marks.append([mix(found ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)])
+                for band in bands_of(len(found)):
+                    keep, whole, near = signatures(found, band, percent)
+                    plan = keep | len(whole) << 24 | (band + 1) << 48
+                    plans += [(row, plan, len(whole)), (row, -plan, len(near))]
+                    made += [whole, near]
+            marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
+            none = pa.nulls(batch.num_rows, pa.int64())
+            names = [x.split()[0] for x in SET_SCHEMA.split(", ")]
+            ids = batch.column(0)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), none, pa.array(marks[:, 0]), pa.array(marks[:, 1])], names=names)
+            if made:
+                row, plan, count = np.array(plans, np.int64).T
+                values = pa.array(np.concatenate(made).view(np.int64))
+                none = pa.nulls(len(values), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(np.repeat(row, count))), none, pa.array(np.repeat(plan, count)), values, none], names=names
+                )
 
     return run
 
@@ -179,28 +199,23 @@ def _compare_block(percent: int):
     return run
 
 
-def _shared_signatures(sets: DataFrame) -> DataFrame:
-    """(signature, doc_id) of the signatures that several documents have, without those a document can spare."""
-    made = sets.where("band >= 0 and doc_id is not null").select(
-        "doc_id", "band", "segments", "keep",
-        F.explode(F.concat(
-            F.transform("whole", lambda x: F.struct(x.alias("signature"), F.lit(True).alias("spare"))),
-            F.transform("deleted", lambda x: F.struct(x.alias("signature"), F.lit(False).alias("spare"))),
-        )).alias("s"),
-    ).select("doc_id", "band", "segments", "keep", "s.*")
+def _shared_signatures(made: DataFrame) -> DataFrame:
+    """(doc_id, signature) of the signatures that several documents have, without those a document can spare."""
     frequent = made.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    whole = F.when(F.col("plan") > 0, F.struct("holders", "signature"))
     mine = (
         made.join(frequent, "signature")
-        .groupBy("doc_id", "band", "segments", "keep")
+        .groupBy("doc_id", F.abs("plan").alias("plan"))
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("spare"), F.struct("holders", "signature")))).alias("whole"),
-            F.collect_list(F.when(~F.col("spare"), F.col("signature"))).alias("deleted"),
+            F.sort_array(F.collect_list(whole)).alias("whole"),
+            F.collect_list(F.when(F.col("plan") < 0, F.col("signature"))).alias("near"),
         )
     )
+    count = lambda shift: F.shiftright("plan", shift).bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
     # Signatures that no other document has are a document's rarest and fill its quota first.
-    quota = F.greatest(F.lit(0), F.col("keep") - (F.col("segments") - F.size("whole")))
+    quota = F.greatest(F.lit(0), count(0) - (count(24) - F.size("whole")))
     return mine.select(
-        "doc_id", F.explode(F.concat(F.slice("whole", F.lit(1), quota)["signature"], F.col("deleted"))).alias("signature")
+        "doc_id", F.explode(F.concat(F.slice("whole", F.lit(1), quota)["signature"], F.col("near"))).alias("signature")
     )
 
 
@@ -223,20 +238,24 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     sets = scratch.save(texts.mapInArrow(_describe(percent, words), SET_SCHEMA), "sets")
 
     same_set = ["n_shingles", "set_a", "set_b"]
-    rows = sets.where("main").select("doc_id", *same_set)
+    rows = scratch.save(
+        sets.where("plan is null").select("doc_id", "n_shingles", F.col("signature").alias("set_a"), "set_b"), "rows"
+    )
     first = rows.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
-    kept = sets.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = scratch.save(_shared_signatures(kept).distinct(), "shared")
+    copies = scratch.save(
+        rows.join(first, same_set).where("doc_id != first_id").select("doc_id").distinct(), "copies"
+    )
+    made = sets.where("plan is not null and doc_id is not null").select("doc_id", "plan", "signature")
+    shared = scratch.save(_shared_signatures(join_facts(made, copies, "doc_id", "left_anti")).distinct(), "shared")
+    scratch.clear("sets")
 
     hubs = shared.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     spokes = scratch.save(
         shared.join(hubs, "signature").where("doc_id != hub").select("hub", "doc_id").distinct(), "spokes"
     )
-    involved = spokes.select("doc_id").union(spokes.select("hub")).distinct()
-    if spokes.count() <= BROADCAST_IDS:
-        involved = F.broadcast(involved)
+    involved = scratch.save(spokes.select("doc_id").union(spokes.select("hub")).distinct(), "involved")
     members = scratch.save(
-        texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        join_facts(texts, involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
             _shingle_lists(words), "doc_id long, shingles array<long>"
         ),
         "members",
