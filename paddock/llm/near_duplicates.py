@@ -13,12 +13,14 @@ those of a passage that many documents share, without missing a partner.
 Work per stage:
 
 * Exact copies collapse into one representative before anything is paired.
-* Documents that share a signature are first compared with the smallest id
-  among them only, not with one another. Whoever is linked that way needs no
-  further comparison within its component.
-* What stays apart in such a group is compared exactly, in blocks of bounded
-  size: a hot group becomes many tasks, and a block returns only the links that
-  connect it, never all its pairs.
+* Documents that share a signature are compared by parity sketches, which give
+  a lower bound of their difference. This splits them into clusters without
+  losing a link, and leaves most documents with no partner at all.
+* Within a cluster, sets are compared exactly: first with the smallest id only.
+  Whoever is linked that way needs no further comparison within its component.
+* What stays apart in a cluster is compared in blocks. All comparisons work on
+  pairs of blocks of bounded size: a hot group becomes many tasks, and a task
+  returns only the links that connect its documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -40,9 +42,13 @@ from paddock.plans.graphs import connected_components
 
 #: Shingles in a block of a group that is compared exactly (3 MB of hashes).
 BLOCK_SHINGLES = 400_000
+#: Documents in a block of a group whose sketches are compared.
+BLOCK_SKETCHES = 4_096
+#: Least bits of a parity sketch; larger sets get the next power of two above their size.
+SKETCH_BITS = 1_024
 
-#: Rows of two kinds: a document's size and set fingerprint (``plan`` null), and its signatures.
-SET_SCHEMA = "doc_id long, n_shingles long, plan long, signature long, set_b long"
+#: Rows of two kinds: a document's size, set fingerprint and sketch (``plan`` null), and its signatures.
+SET_SCHEMA = "doc_id long, n_shingles long, plan long, signature long, set_b long, sketch binary"
 
 
 def max_difference(total: int, percent: int) -> int:
@@ -60,7 +66,7 @@ def size_bands(percent: int) -> list[int]:
 
 
 @lru_cache
-def allocation(band: int, percent: int, chance_cost: float = 100.0) -> tuple[int, int]:
+def allocation(band: int, percent: int, chance_cost: float = 30.0) -> tuple[int, int]:
     """(segments indexed whole, segments indexed with their one-deletion neighbourhood) of a size band.
 
     The cost of a choice is the signatures a document gets plus ``chance_cost``
@@ -72,7 +78,7 @@ def allocation(band: int, percent: int, chance_cost: float = 100.0) -> tuple[int
     best = (math.inf, 0, 0)
     for loose in range(min(most // 2 + 2, 40)):
         needed = max(0, most - 2 * loose + 1)
-        whole = needed + math.ceil(needed / 4)
+        whole = needed + math.ceil(needed / 6)
         if whole + loose:
             size = (first + last) / 2 / (whole + loose)
             made = whole + loose * (1 + size)
@@ -110,6 +116,12 @@ def signatures(shingles: np.ndarray, band: int, percent: int) -> tuple[int, np.n
     return keep, chosen, np.concatenate([sums[whole:], mix(rest)])
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of shingles hash to it: one shingle more or less flips one bit."""
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount(((shingles >> np.uint64(24)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def _describe(percent: int, words: int):
     """Task function: each document's set size, set fingerprint and segment signatures."""
     firsts = size_bands(percent)
@@ -122,11 +134,13 @@ def _describe(percent: int, words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, plans, made = [], [], [], []
+            sizes, marks, sketches, plans, made = [], [], [], [], []
             for row, found in enumerate(shingle_sets(batch.column(1), words)):
                 sizes.append(len(found))
                 marks.append([mix(found ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)])
-                for band in bands_of(len(found)):
+                bands = bands_of(len(found))
+                sketches.append(parity_sketch(found) if bands else None)
+                for band in bands:
                     keep, whole, near = signatures(found, band, percent)
                     plan = keep | len(whole) << 24 | (band + 1) << 48
                     plans += [(row, plan, len(whole)), (row, -plan, len(near))]
@@ -135,13 +149,18 @@ def _describe(percent: int, words: int):
             none = pa.nulls(batch.num_rows, pa.int64())
             names = [x.split()[0] for x in SET_SCHEMA.split(", ")]
             ids = batch.column(0)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), none, pa.array(marks[:, 0]), pa.array(marks[:, 1])], names=names)
+            facts = [pa.array(sizes, pa.int64()), none, pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays([ids, *facts], names=names)
             if made:
                 row, plan, count = np.array(plans, np.int64).T
                 values = pa.array(np.concatenate(made).view(np.int64))
                 none = pa.nulls(len(values), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(np.repeat(row, count))), none, pa.array(np.repeat(plan, count)), values, none], names=names
+                    [
+                        ids.take(pa.array(np.repeat(row, count))), none, pa.array(np.repeat(plan, count)), values, none,
+                        pa.nulls(len(values), pa.binary()),
+                    ],
+                    names=names,
                 )
 
     return run
@@ -185,20 +204,95 @@ def connecting_links(ids: list[int], families: list[int], sets: list[np.ndarray]
     return links
 
 
-def _compare_block(percent: int):
-    """Group function: the connecting links of one pair of blocks."""
+def possible_links(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which their sketches do not prove to be dissimilar.
+
+    Sketches of neighbouring lengths are compared at the shorter one: the two
+    halves of a sketch, added up, are the sketch of half as many bits.
+    """
+    words = np.array([len(x) // 8 for x in sketches])
+    levels = {}
+    for width in np.unique(words).tolist():
+        own, double = np.flatnonzero(words == width), np.flatnonzero(words == 2 * width)
+        bits = [np.frombuffer(b"".join(sketches[i] for i in x), np.uint64).reshape(len(x), n) for x, n in ((own, width), (double, 2 * width))]
+        folded = bits[1][:, :width] ^ bits[1][:, width:]
+        rows = np.concatenate([own, double])
+        order = np.argsort(rows)
+        levels[width] = rows[order], np.concatenate([bits[0], folded])[order]
+    label, links = np.arange(len(ids)), []
+    for i in range(len(ids) - 1):
+        for width in (words[i], words[i] // 2):
+            if width not in levels:
+                continue
+            rows, bits = levels[width]
+            mine = bits[np.searchsorted(rows, i)]
+            place = np.searchsorted(rows, i + 1) + np.flatnonzero(label[rows[rows > i]] != label[i])
+            if width < words[i]:
+                place = place[words[rows[place]] == width]
+            other = sizes[rows[place]]
+            place = place[100 * np.minimum(other, sizes[i]) >= percent * np.maximum(other, sizes[i])]
+            differ = np.bitwise_count(bits[place] ^ mine).sum(axis=1, dtype=np.int64)
+            for j in rows[place[differ <= max_difference(sizes[rows[place]] + sizes[i], percent)]]:
+                if label[j] != label[i]:
+                    links.append((ids[i], ids[j]))
+                    label[label == label[j]] = label[i]
+    return links
+
+
+def _compare(percent: int):
+    """Task function over rows sorted by (hub, i, j): the links within each pair of blocks."""
 
-    def run(rows: pa.Table) -> pa.Table:
+    def links_of(rows: pa.Table) -> list[tuple[int, int]]:
+        if rows.num_rows < 2:
+            return []
         rows = rows.combine_chunks()
+        ids = rows.column("doc_id").to_numpy()
+        if "sketch" in rows.column_names:
+            return possible_links(ids, rows.column("n").to_numpy(), rows.column("sketch").to_pylist(), percent)
         lists = rows.column("shingles").combine_chunks()
         values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
         sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        links = connecting_links(rows.column("doc_id").to_pylist(), rows.column("family").to_pylist(), sets, percent)
-        return pa.table({"u": pa.array([x for x, _ in links], pa.int64()), "v": pa.array([x for _, x in links], pa.int64())})
+        return connecting_links(ids.tolist(), rows.column("family").to_pylist(), sets, percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+
+        def finish(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["u", "v"])
+
+        for batch in batches:
+            keys = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(3)], axis=1)
+            cuts = [0, *(1 + np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))).tolist(), len(keys)]
+            found = []
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if b > a:
+                    if tuple(keys[a]) != now and held:
+                        found += links_of(pa.Table.from_batches(held))
+                        held = []
+                    now = tuple(keys[a])
+                    held.append(batch.slice(a, b - a))
+            yield finish(found)
+        if held:
+            yield finish(links_of(pa.Table.from_batches(held)))
 
     return run
 
 
+def _in_blocks(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links found when each group's ``members`` (hub, doc_id, ...) are compared in pairs of its ``blocks``."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    rest = [c for c in members.columns if c != "hub"]
+    dealt = (
+        members.join(groups, "hub")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), *rest)
+    )
+    keys = ["hub", "i", "j"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(percent), "u long, v long")
+
+
 def _shared_signatures(made: DataFrame) -> DataFrame:
     """(doc_id, signature) of the signatures that several documents have, without those a document can spare."""
     frequent = made.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
@@ -239,7 +333,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
 
     same_set = ["n_shingles", "set_a", "set_b"]
     rows = scratch.save(
-        sets.where("plan is null").select("doc_id", "n_shingles", F.col("signature").alias("set_a"), "set_b"), "rows"
+        sets.where("plan is null").select("doc_id", "n_shingles", F.col("signature").alias("set_a"), "set_b", "sketch"), "rows"
     )
     first = rows.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     copies = scratch.save(
@@ -250,9 +344,14 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     scratch.clear("sets")
 
     hubs = shared.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    spokes = scratch.save(
-        shared.join(hubs, "signature").where("doc_id != hub").select("hub", "doc_id").distinct(), "spokes"
-    )
+    groups = shared.join(hubs, "signature").select("hub", "doc_id").distinct()
+    sketches = rows.where("sketch is not null").select("doc_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["doc_id"])
+    sketched = scratch.save(groups.join(sketches, "doc_id").select("hub", "doc_id", "n", "sketch"), "sketched")
+    blocks = sketched.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    possible = scratch.save(_in_blocks(sketched, blocks, percent), "possible")
+    nodes = possible.select("u").union(possible.select("v")).distinct()
+    clusters = connected_components(nodes, possible).select(F.col("component_id").alias("hub"), F.col("u").alias("doc_id"))
+    spokes = scratch.save(clusters.where("doc_id != hub"), "spokes")
     involved = scratch.save(spokes.select("doc_id").union(spokes.select("hub")).distinct(), "involved")
     members = scratch.save(
         join_facts(texts, involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
@@ -276,25 +375,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
         "families",
     )
 
-    # Groups around a hub whose members are not all connected yet: compare them in pairs of blocks.
-    grouped = spokes.join(families, "doc_id").join(members.select("doc_id", F.size("shingles").alias("n")), "doc_id")
-    open_groups = (
+    # Clusters whose members are not all connected yet: compare them in pairs of blocks.
+    grouped = spokes.join(families, "doc_id").join(members, "doc_id").select("hub", "doc_id", "family", "shingles")
+    open_clusters = (
         grouped.groupBy("hub")
-        .agg(F.min("family").alias("low"), F.max("family").alias("high"), F.sum("n").alias("total"))
+        .agg(F.min("family").alias("low"), F.max("family").alias("high"), F.sum(F.size("shingles")).alias("total"))
         .where("low != high")
         .select("hub", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        grouped.join(open_groups, "hub")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("hub", "doc_id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    more = scratch.save(
-        dealt.join(members, "doc_id").groupBy("hub", "i", "j").applyInArrow(_compare_block(percent), "u long, v long"),
-        "more",
-    )
+    more = scratch.save(_in_blocks(grouped, open_clusters, percent), "more")
     if not more.isEmpty():
         families = scratch.save(
             connected_components(nodes, links.union(more)).select(

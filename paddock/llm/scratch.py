@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.session import new_run_folder
 
+#: Has Spark delete a query's shuffle files when it ends; else they stay until the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """The intermediate tables of one job; ``clear`` removes those that are no longer read."""
@@ -21,9 +24,14 @@ class Scratch:
         self.saved: list[str] = []
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a Parquet table of this job and read it back."""
+        """Write ``df`` as a Parquet table of this job and read it back; its shuffle files go at once."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self.saved.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
