@@ -20,6 +20,7 @@ from paddock.operators.partitions import initial_race_table, replace_race_partit
 from paddock.operators.upsert import bucket_column, merge_into_path, write_partitions
 from paddock.plans import approx, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip
 from paddock.plans.ingest import load_increment, load_snapshot
+from paddock.plans.load_log import record_outcomes
 from paddock.plans.processed import dimensions, fact_final
 from paddock.session import new_run_folder
 from paddock.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS
@@ -546,3 +547,8 @@ def championship_clinch_round(spark: SparkSession, root: str) -> DataFrame:
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date")
     )
     return reports.championship_clinch_round(fact_final(archive, "results"), races)
+
+
+def delivery_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each delivery of each fact feed was loaded or refused, from a stored log."""
+    return record_outcomes(spark, _archive(spark, root), f"{new_run_folder(spark, 'load-log')}/load_log")

@@ -42,41 +42,27 @@ def _all_present(keys: Sequence[str]) -> Column:
 def failing_deliveries(rows: DataFrame, keys: Sequence[str], order: str) -> list:
     """Deliveries whose load fails because two of their rows match one stored row.
 
-    A delivery can only fail if it carries some key twice that an earlier
-    delivery stored. Those candidate (delivery, key) pairs are few; their
-    carrier lists are gathered and the deliveries decided in order, since a
-    failed delivery stores nothing that a later one could collide with.
+    A delivery fails if it carries a key twice that an accepted earlier one
+    stored. Only pairs of deliveries come back to the driver, one for a repeat
+    and one for the key's first accepted delivery. A pair is decided once its
+    first delivery can't fail itself; what that decision changes is looked up
+    again, until no repeat is left.
     """
     keys = list(keys)
-    per_delivery = (
-        rows.where(_all_present(keys)).groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    repeated = per_delivery.where(F.col("_n") >= 2).select(*keys, F.col(order).alias("_dup_at"))
-    # Repeats are rare outside a key's first delivery, so this side is small and
-    # the check is one aggregation in the usual case.
-    candidates = (
-        per_delivery.join(repeated, keys)
-        .where(F.col(order) < F.col("_dup_at"))
-        .select(*keys)
-        .distinct()
-    )
-    if candidates.isEmpty():
-        return []
-    carriers = per_delivery.join(candidates, keys, "left_semi").select(*keys, order, "_n").collect()
-
-    by_key: dict[tuple, list[tuple]] = {}
-    for r in carriers:
-        by_key.setdefault(tuple(r[k] for k in keys), []).append((r[order], r["_n"]))
-    candidates = sorted({d for entries in by_key.values() for d, n in entries if n >= 2})
+    per_delivery = rows.where(_all_present(keys)).groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_n"))
     failed: set = set()
-    for d in candidates:
-        for entries in by_key.values():
-            if any(dd == d and n >= 2 for dd, n in entries) and any(
-                dd < d and dd not in failed for dd, _ in entries
-            ):
-                failed.add(d)
-                break
-    return sorted(failed)
+    while True:
+        accepted = per_delivery.where(~F.col(order).isin(sorted(failed))) if failed else per_delivery
+        repeats = accepted.groupBy(*keys).agg(
+            F.min(order).alias("_first"), F.collect_set(F.when(F.col("_n") >= 2, F.col(order))).alias("_repeated")
+        )
+        pairs = (
+            repeats.select("_first", F.explode("_repeated").alias("_at")).where(F.col("_first") < F.col("_at")).distinct().collect()
+        )
+        open_deliveries = {r["_at"] for r in pairs}
+        failed |= {r["_at"] for r in pairs if r["_first"] not in open_deliveries}
+        if not pairs:
+            return sorted(failed)
 
 
 def upsert_history(
