@@ -41,6 +41,11 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed.cast("decimal(38,0)")), F.bit_xor(mixed)).first())
 
 
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    both = edges.select("u", "v").union(edges.select("v", "u"))
+    return both.groupBy("u").agg(F.min("v").alias("_m"))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest node id of each node's component (large-star / small-star rounds).
 
@@ -49,40 +54,24 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     diameter, not with the number of nodes. Rounds go on until the edges no
     longer change, so the answer is always complete.
     """
+    # Each link is kept once, from its larger end u to its smaller end v.
     edges = cut_lineage(
-        links.select("u", "v")
-        .unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
+        links.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
     seen = _fingerprint(edges)
     while seen[0]:
-        # Large star: every larger neighbour of u is attached to u's smallest neighbour (or u).
-        m = edges.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("_m", "u"))
-        large = (
-            edges.where(F.col("v") > F.col("u"))
-            .join(m, "u")
-            .select(F.col("v").alias("u"), F.col("_m").alias("v"))
-        )
-        large = large.unionByName(large.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+        # Large star: every larger neighbour of a node is attached to that node's smallest neighbour (or the node).
+        m = _smallest_neighbour(edges).select(F.col("u").alias("v"), F.least("_m", "u").alias("_m"))
+        large = edges.join(m, "v").select("u", F.col("_m").alias("v"))
         # Small star: u and its smaller neighbours are attached to the smallest of them.
-        lower = large.where(F.col("v") < F.col("u"))
-        m2 = lower.groupBy("u").agg(F.min("v").alias("_m"))
-        small = lower.join(m2, "u").select(F.col("v").alias("a"), F.col("_m").alias("b")).unionByName(
-            m2.select(F.col("u").alias("a"), F.col("_m").alias("b"))
-        )
-        small = small.where(F.col("a") != F.col("b"))
-        new_edges = cut_lineage(
-            small.select(F.col("a").alias("u"), F.col("b").alias("v"))
-            .unionByName(small.select(F.col("b").alias("u"), F.col("a").alias("v")))
-            .distinct()
-        )
-        edges, before, seen = new_edges, seen, _fingerprint(new_edges)
+        m2 = large.groupBy("u").agg(F.min("v").alias("_m"))
+        small = large.join(m2, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).where(F.col("u") != F.col("v"))
+        edges = cut_lineage(small.unionByName(m2.select("u", F.col("_m").alias("v"))).distinct())
+        before, seen = seen, _fingerprint(edges)
         if seen == before:
             break
-    label = edges.groupBy("u").agg(F.min("v").alias("_m"))
     return (
-        nodes.join(label, "u", "left")
+        nodes.join(_smallest_neighbour(edges), "u", "left")
         .select("u", F.least(F.coalesce("_m", "u"), F.col("u")).alias("component_id"))
     )
 
