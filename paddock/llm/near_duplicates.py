@@ -385,10 +385,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     )
     more = scratch.save(_in_blocks(grouped, open_clusters, percent), "more")
     if not more.isEmpty():
+        # Whole families merge, so the search runs over their labels and not over their members.
+        label = lambda end: families.select(F.col("doc_id").alias(end), F.col("family").alias(f"{end}_family"))
+        between = more.join(label("u"), "u").join(label("v"), "v").select(F.col("u_family").alias("u"), F.col("v_family").alias("v"))
+        labels = between.select("u").union(between.select("v")).distinct()
+        merged = scratch.save(
+            connected_components(labels, between).select(F.col("u").alias("family"), F.col("component_id").alias("merged")), "merged"
+        )
         families = scratch.save(
-            connected_components(nodes, links.union(more)).select(
-                F.col("u").alias("doc_id"), F.col("component_id").alias("family")
-            ),
+            join_facts(families, merged, "family", "left").select("doc_id", F.coalesce("merged", "family").alias("family")),
             "all-families",
         )
     component = first.join(families.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
