@@ -167,9 +167,9 @@ def write_partitions(df: DataFrame, path: str, part: str, mode: str = "overwrite
     )
 
 
-def read_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, columns: Sequence[str], schema=None) -> DataFrame:
     """A stored table in its declared column order (the partition column comes back last)."""
-    df = spark.read.parquet(path)
+    df = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     return df.select(*[c for c in columns if c in df.columns])
 
 

@@ -276,7 +276,3 @@ def full_rebuild_race_results(
     if clock_ts is not None:
         wide = wide.withColumn("created_date", F.to_date(utc_date_text(F.lit(clock_ts).cast("timestamp"))))
     return wide
-
-
-def _latest(archive: FeedArchive) -> str:
-    return archive.latest_delivery("results") or "1970-01-01"

@@ -48,14 +48,12 @@ def dominance_by_era(
 ) -> DataFrame:
     """Dominance within each inclusive season range, the minimum counted inside the era.
 
-    The eras are a short literal list, joined by a range condition against a
-    tiny inline table, so every era is computed in the same aggregation.
+    Each row names the eras its season lies in, so every era is computed in
+    the same aggregation, without a join.
     """
-    spark = scored.sparkSession
-    era_df = F.broadcast(spark.createDataFrame(list(eras), "era_start int, era_end int"))
-    in_era = scored.join(
-        era_df, (F.col("race_year") >= F.col("era_start")) & (F.col("race_year") <= F.col("era_end"))
-    )
+    known = F.array(*[F.struct(F.lit(a).alias("era_start"), F.lit(b).alias("era_end")) for a, b in eras])
+    mine = F.filter(known, lambda era: F.col("race_year").between(era["era_start"], era["era_end"]))
+    in_era = scored.select(entity, "calculated_points", F.inline(mine))
     agg = in_era.groupBy("era_start", "era_end", entity).agg(
         F.sum("calculated_points").cast("long").alias("total_points"),
         F.count(F.lit(1)).alias("total_races"),

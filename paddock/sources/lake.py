@@ -13,9 +13,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paddock.operators.upsert import bucket_column, path_exists, read_stored
+from paddock.operators.upsert import bucket_column, path_exists, read_stored, write_partitions
 
 RACE_BUCKET = "race_bucket"
 DEFAULT_BUCKET_WIDTH = 100
@@ -43,12 +42,30 @@ class Lake:
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         return path_exists(spark, self.path(layer, table))
 
-    def read(self, spark: SparkSession, layer: str, table: str, columns=None) -> DataFrame:
-        """Read a stored table by path, restoring the declared column order."""
+    def read(self, spark: SparkSession, layer: str, table: str, columns=None, schema=None) -> DataFrame:
+        """Read a stored table by path, restoring the declared column order.
+
+        With ``schema``, a partitioned table that holds no rows, and so no file, reads as empty.
+        """
         path = self.path(layer, table)
         if columns is None:
             return spark.read.parquet(path).drop(RACE_BUCKET)
-        return read_stored(spark, path, columns)
+        return read_stored(spark, path, columns, schema)
+
+    def store(self, df: DataFrame, layer: str, table: str, partition: str = RACE_BUCKET) -> DataFrame:
+        """Write a new partitioned table, by race bucket unless told otherwise, and read it back."""
+        rows = df.withColumn(RACE_BUCKET, self.bucket()) if partition == RACE_BUCKET else df
+        write_partitions(rows, self.path(layer, table), partition, mode="errorifexists")
+        return self.read(df.sparkSession, layer, table, df.columns, rows.schema)
+
+    def publish(self, spark: SparkSession, layer: str, tables, database: str) -> None:
+        """Name stored tables in the catalog, so that every session reads them as ``database.table``."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/{layer}'")
+        for t in tables:
+            name = f"{database}.{t}"
+            spark.catalog.createTable(name, path=self.path(layer, t), source="parquet")
+            if any(c.isPartition for c in spark.catalog.listColumns(name)):
+                spark.catalog.recoverPartitions(name)
 
     def register(self, spark: SparkSession, layer: str, tables) -> None:
         """Name stored tables as temp views, e.g. for ``spark.sql``."""
@@ -101,7 +118,3 @@ def count_rows(spark: SparkSession, path: str) -> int:
 
 def row_count_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
-
-
-def lit_date(d: str):
-    return F.lit(d).cast("string")
