@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from paddock.operators.current import dedupe_results
 from paddock.operators.partitions import initial_race_table, replace_race_partitions
-from paddock.operators.upsert import bucket_column, merge_into_path, write_partitions
+from paddock.operators.upsert import bucket_column, merge_into_path
 from paddock.plans import approx, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip
 from paddock.plans.ingest import load_increment, load_snapshot
 from paddock.plans.load_log import record_outcomes
 from paddock.plans.processed import dimensions, fact_final
 from paddock.session import new_run_folder
 from paddock.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS
-from paddock.sources.lake import RACE_BUCKET, Lake, count_rows, row_count_frame
+from paddock.sources.lake import RACE_BUCKET, Lake, count_rows, replace_table, row_count_frame
 from paddock.sources.tables import FeedArchive
 
 # Races per partition folder for the lap and pit-stop maintenance jobs.
@@ -39,18 +39,21 @@ def _archive(spark: SparkSession, root: str) -> FeedArchive:
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Wide per-car results after every delivery was upserted by race and driver name."""
-    return marts.race_results_after_all(_archive(spark, root))
+    """Wide per-car results after every delivery was upserted by race and driver name, stored in race buckets."""
+    wide = marts.race_results_after_all(_archive(spark, root))
+    return _lake(spark, "race-results").store(wide, "presentation", "race_results")
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Season driver standings over the final wide results."""
-    return marts.driver_standings(marts.race_results_after_all(_archive(spark, root)))
+    """Season driver standings over the final wide results, stored one folder per season."""
+    standings = marts.driver_standings(marts.race_results_after_all(_archive(spark, root)))
+    return _lake(spark, "driver-standings").store(standings, "presentation", "driver_standings", "race_year")
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Season team standings over the final wide results."""
-    return marts.constructor_standings(marts.race_results_after_all(_archive(spark, root)))
+    """Season team standings over the final wide results, stored one folder per season."""
+    standings = marts.constructor_standings(marts.race_results_after_all(_archive(spark, root)))
+    return _lake(spark, "constructor-standings").store(standings, "presentation", "constructor_standings", "race_year")
 
 
 def affected_seasons(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
@@ -61,13 +64,16 @@ def affected_seasons(spark: SparkSession, root: str, file_date: str | None = Non
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Scored top-ten finishes per driver and race, with audit stamps."""
-    return marts.calculated_race_results_after_all(_archive(spark, root))
+    """Scored top-ten finishes per driver and race, with audit stamps, stored in race buckets."""
+    scored = marts.calculated_race_results_after_all(_archive(spark, root))
+    return _lake(spark, "scored-results").store(scored, "presentation", "calculated_race_results")
 
 
 def calculated_team_results(spark: SparkSession, root: str) -> DataFrame:
-    """Scored top-ten car finishes of all deliveries, one row per car."""
-    return marts.calculated_team_results_after_all(_archive(spark, root))
+    """Scored top-ten car finishes of all deliveries, one row per car; replaces the stored table."""
+    path = _lake(spark, "team-results").path("presentation", "calculated_team_results")
+    replace_table(marts.calculated_team_results_after_all(_archive(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 def merge_source_target_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -199,14 +205,6 @@ def standings_progression(spark: SparkSession, root: str) -> DataFrame:
     return reports.standings_progression(fact_final(archive, "results"), races)
 
 
-# Processed layer ---------------------------------------------------------------
-
-
-def processed_fact(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """A processed fact table after every delivery was upserted in date order."""
-    return fact_final(_archive(spark, root), feed)
-
-
 # Lap, pit-stop and result analytics -------------------------------------------
 
 
@@ -423,9 +421,7 @@ def _ingest_fact_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
     archive = _archive(spark, root)
     spec = FEEDS[feed]
     lake = _lake(spark, f"ingest-{feed}")
-    rows = fact_final(archive, feed).withColumn(RACE_BUCKET, lake.bucket())
-    write_partitions(rows, lake.path("processed", feed), RACE_BUCKET, mode="errorifexists")
-    return lake.read(spark, "processed", feed, list(spec.columns))
+    return lake.store(fact_final(archive, feed).select(*spec.columns), "processed", feed)
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
