@@ -35,10 +35,13 @@ def teammate_links(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, links
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Row count and order-free checksum: equal for equal edge sets."""
-    mixed = F.xxhash64("u", "v")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed.cast("decimal(38,0)")), F.bit_xor(mixed)).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every link (from u down to v) already ends at the smallest node of its component."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    held = ends.groupBy("node").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
+    return not held.agg(F.count_if((F.col("down") > 1) | ((F.col("down") > 0) & (F.col("up") > 0)))).first()[0]
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -51,15 +54,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` holds undirected edges (u, v). Each round is two aggregations
     and two joins; the number of rounds grows with the log of the component
-    diameter, not with the number of nodes. Rounds go on until the edges no
-    longer change, so the answer is always complete.
+    diameter, not with the number of nodes. Rounds go on until each component
+    is a star around its smallest node, so the answer is always complete, and
+    links that are stars from the start need no round at all.
     """
     # Each link is kept once, from its larger end u to its smaller end v.
     edges = cut_lineage(
         links.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
-    seen = _fingerprint(edges)
-    while seen[0]:
+    while not _all_stars(edges):
         # Large star: every larger neighbour of a node is attached to that node's smallest neighbour (or the node).
         m = _smallest_neighbour(edges).select(F.col("u").alias("v"), F.least("_m", "u").alias("_m"))
         large = edges.join(m, "v").select("u", F.col("_m").alias("v"))
@@ -67,13 +70,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         m2 = large.groupBy("u").agg(F.min("v").alias("_m"))
         small = large.join(m2, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).where(F.col("u") != F.col("v"))
         edges = cut_lineage(small.unionByName(m2.select("u", F.col("_m").alias("v"))).distinct())
-        before, seen = seen, _fingerprint(edges)
-        if seen == before:
-            break
-    return (
-        nodes.join(_smallest_neighbour(edges), "u", "left")
-        .select("u", F.least(F.coalesce("_m", "u"), F.col("u")).alias("component_id"))
-    )
+    return nodes.join(edges, "u", "left").select("u", F.coalesce("v", "u").alias("component_id"))
 
 
 def teammate_components(results: DataFrame) -> DataFrame:
