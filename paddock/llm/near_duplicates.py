@@ -369,9 +369,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
         .select(F.col("doc_id").alias("u"), F.col("hub").alias("v")),
         "links",
     )
-    nodes = members.select(F.col("doc_id").alias("u"))
+    # Each document was compared with one hub only, the smallest of its cluster, so the links are the families.
+    linked = links.select(F.col("u").alias("doc_id"), F.col("v").alias("family"))
     families = scratch.save(
-        connected_components(nodes, links).select(F.col("u").alias("doc_id"), F.col("component_id").alias("family")),
+        join_facts(members.select("doc_id"), linked, "doc_id", "left").select("doc_id", F.coalesce("family", "doc_id").alias("family")),
         "families",
     )
 
