@@ -15,6 +15,7 @@ written, so the table is left unchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,11 +185,15 @@ def merge_into_path(
     selected: Sequence[str] | None = None,
     clock=None,
     fail_on_conflict: bool = True,
+    repeatable: bool = False,
 ) -> None:
     """Upsert deliveries into the partitioned table at ``path``, rewriting touched partitions only.
 
     With ``fail_on_conflict`` a conflicting delivery raises before any write;
     without it, such deliveries are left out and the others applied.
+    With ``repeatable``, applying a delivery again does not add its rows without
+    a full key again, although nothing can match them. The table must then keep
+    the column ``order``.
 
     The partition value must be a function of the keys (a race bucket of
     ``race_id``), so a key can only live in the partition its incoming row
@@ -213,17 +218,17 @@ def merge_into_path(
         values, has_null = touched_values(staged, part)
         if not values and not has_null:
             return
-        src = staged.drop(part)
-        schema = src.select(*[c for c in columns if c in src.columns]).schema
+        schema = staged.select(*[c for c in columns if c in staged.columns and c != part]).schema
         if selected is not None:
             schema = schema.add("created_date", "timestamp").add("updated_date", "timestamp")
         # Read with the declared schema: a table created empty has no file to infer from.
-        stored = (
-            spark.read.schema(schema.add(part, "long"))
-            .parquet(path)
-            .where(partition_filter(part, values, has_null))
-            .select(*columns)
-        )
+        touched = spark.read.schema(schema.add(part, "long")).parquet(path).where(partition_filter(part, values, has_null))
+        stored, src = touched.select(*columns), staged.drop(part)
+        if repeatable:
+            keyless = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+            there = touched.where(keyless).select(F.col(order).alias("_order"), F.col(part).alias("_part")).distinct()
+            same = F.col(order).eqNullSafe(F.col("_order")) & F.col(part).eqNullSafe(F.col("_part"))
+            src = staged.where(~keyless).unionByName(staged.where(keyless).join(there, same, "left_anti")).drop(part)
         merged = merge_rows(stored, src, keys, order, fail_on_conflict) if selected is None else merge_selected(
             stored, src, keys, selected, clock, order
         )

@@ -8,7 +8,8 @@ Every job keeps its progress in a streaming checkpoint and its state in
 stored tables under an output folder, and writes through ``foreachBatch``:
 
 * deliveries already recorded in the job's applied log are dropped from a
-  batch, so a restart after a failure never applies a delivery twice;
+  batch, and applying one that a failure kept out of the log changes nothing
+  that is stored already;
 * state tables are race-bucketed, and a batch reads only the buckets of the
   races it carries.
 
@@ -115,7 +116,7 @@ def results_upsert_handler(out: str, clock=None, standings: bool = False):
         rows = prepared_deliveries(RESULTS, deliveries, clock=clock)
         merge_into_path(
             spark, f"{out}/results", rows, RESULTS.keys, BUCKET, bucket_column("race_id", STATE_WIDTH),
-            fail_on_conflict=False,
+            fail_on_conflict=False, repeatable=True,
         )
         if standings:
             _refresh_standings(spark, out, rows)
@@ -202,6 +203,10 @@ def result_corrections_handler(out: str):
                     | ~F.col("old_points").eqNullSafe(F.col("new_points"))
                 )
             )
+            if path_exists(spark, f"{out}/corrections"):
+                # An attempt that stopped before it was logged may have written some already.
+                written = spark.read.schema(changed.schema).parquet(f"{out}/corrections").where(F.col("new_file_date").isin(dates))
+                changed = changed.join(written, [*key, "new_file_date"], "left_anti").select(*changed.columns)
             changed.write.mode("append").parquet(f"{out}/corrections")
             merge_into_path(
                 spark, f"{out}/last_version", versions.drop(BUCKET), key, BUCKET, bucket_column("raceId", STATE_WIDTH)
