@@ -1,9 +1,10 @@
 """Conversations as training text that a grammar reads back without loss.
 
 A turn is written as ``<|im_start|>role``, a line feed, the text and
-``<|im_end|>``. After each turn is written it is parsed again; if the parser
+``<|im_end|>``. A control string always marks a turn, wherever it stands, as a
+tokenizer reads it. After each turn is written it is parsed again; if the parser
 does not return the same role and text, the turn's control strings are escaped
-until it does. A conversation comes as one or more parts, cut between turns, so
+until it does. So none is left inside a role or text. A conversation comes as one or more parts, cut between turns, so
 that one with very many turns needs no more memory than others.
 """
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 #: A control string with any number of escapes, or an escaped line feed, which only a role needs.
 CONTROL = re.compile(r"<(\\*)(\|im_(?:start|end)\|>)")
-TURN = re.compile(re.escape(START) + r"(.*?)\n(.*?)" + re.escape(END) + r"\n", re.S)
+#: A "<" that begins no control string.
+INNER = r"<(?!\|im_(?:start|end)\|>)"
+TURN = re.compile(rf"{re.escape(START)}([^<\n]*(?:{INNER}[^<\n]*)*)\n([^<]*(?:{INNER}[^<]*)*){re.escape(END)}\n")
 PARTS = "conv_id long, part int, formatted string, loss_spans array<struct<start: int, end: int>>"
 
 
