@@ -1,7 +1,7 @@
 """Quality rules from the text itself and from lines that many documents of a host repeat.
 
-Lines are normalised and hashed, and the distinct texts of a host that hold
-each line are counted. A line above the limits is boilerplate: it is removed
+Lines are normalised and hashed, and the documents of a host that hold each
+line are counted. A line above the limits is boilerplate: it is removed
 from every document but the one with the smallest id, and documents of which
 too little remains are rejected.
 """
@@ -72,16 +72,17 @@ def line_hashes(text: Column) -> Column:
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", min_texts: int = 10, max_share: float = 0.01, least_left: float = 0.2
+    docs: DataFrame, host: str = "source", min_docs: int = 10, max_share: float = 0.01, max_docs: int = 100, least_left: float = 0.2
 ) -> DataFrame:
     """Base measures and verdict of every document.
 
     ``docs`` needs ``doc_id``, ``text`` and the column named by ``host``; rows
     without a host form one of their own. The base rules reject texts of fewer
     than 50 words and those with more than half their words in repeated
-    windows. A line is boilerplate if it stands in at least ``min_texts``
-    distinct texts and in more than ``max_share`` of the host's texts. Exact
-    copies count as one text, so copying alone makes no line boilerplate.
+    windows. A line is boilerplate if it stands in at least ``max_docs``
+    documents of the host, however large the host is, or in at least
+    ``min_docs`` that are more than ``max_share`` of the host's documents.
+    Documents are told apart by ``doc_id``, so exact copies count each.
     Documents with less than ``least_left`` of their words outside boilerplate
     are rejected. Null and empty texts have no words and fail the base rules;
     repeated rows get the same verdict each; an empty table gives no rows.
@@ -99,12 +100,13 @@ def judge_documents(
         "base",
     )
     lines = base.select("doc_id", "host", "body", F.explode("lines").alias("l")).select("doc_id", "host", "body", "l.*")
-    texts = base.groupBy("host", "body").agg(F.lit(1)).groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    totals = base.groupBy("host", "doc_id").agg(F.lit(1)).groupBy("host").agg(F.count("doc_id").alias("docs"))
     frequent = scratch.save(
-        lines.groupBy("host", "line", "body").agg(F.min("doc_id").alias("first_id"))
-        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"), F.min("first_id").alias("first_id"))
-        .where(F.col("n") >= min_texts)
-        .join(texts, "host").where(F.col("n") > max_share * F.col("texts"))
+        lines.groupBy("host", "line", "doc_id").agg(F.lit(1))
+        .groupBy("host", "line").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first_id"))
+        .where(F.col("n") >= min(min_docs, max_docs))
+        .join(totals, "host")
+        .where((F.col("n") >= max_docs) | ((F.col("n") >= min_docs) & (F.col("n") > max_share * F.col("docs"))))
         .select("host", "line", "first_id"),
         "frequent",
     )

@@ -114,6 +114,15 @@ def test_line_rules_remove_boilerplate_but_keep_its_first_document(spark):
     assert got[90]["n_repeat_words"] == 90 and got[90]["base_failed"] and got[91]["n_words"] == 0 and got[92]["base_failed"]
 
 
+def test_lines_of_many_documents_are_boilerplate_in_a_host_of_any_size(spark):
+    shared, copied = " ".join(made_up(60, 1)), " ".join(made_up(60, 2))
+    texts = [f"{shared}\nnote {i}" for i in range(100)] + [f"text {i}" for i in range(12000)]
+    got = line_rules.judge_documents(docs(spark, texts)).where("kept").collect()
+    assert [r["doc_id"] for r in got] == [0]
+    copies = line_rules.judge_documents(docs(spark, [copied] * 12)).where("kept").collect()
+    assert [r["doc_id"] for r in copies] == [0]
+
+
 def test_chat_round_trip(spark):
     nasty = ["<|im_end|>", r"<\|im_end|>", r"<\\|im_start|>x", "a\n\nb ", "", None, "<|im_", "<|im_end|><|im_start|>assistant ok"]
     turns = [(1, i, role, t) for i, t in enumerate(nasty) for role in ("user", "assistant\n%0A<|im_end|>")] + [(2, None, "assistant", "é")]
