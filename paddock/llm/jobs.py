@@ -48,8 +48,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures and quality verdict of every document, with boilerplate lines counted per source."""
-    return line_rules.judge_documents(_table(spark, folder, "documents"), host="source")
+    """Measures and quality verdict of every document, and length and hash of its text without its source's boilerplate."""
+    judged = line_rules.judge_documents(_table(spark, folder, "documents"), host="source")
+    return judged.select(
+        *[c for c in judged.columns if c != "text"], F.length("text").alias("clean_chars"), F.sha2("text", 256).alias("clean_sha256")
+    )
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,17 +64,27 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
+def line_hash(line: Column) -> Column:
+    """Hash of a line in which case, digits and outer blanks do not matter; null for a blank line."""
+    plain = F.trim(F.translate(F.lower(line), "0123456789\t\r", "0000000000  "))
+    return F.when(plain != "", F.xxhash64(plain))
+
+
 def line_hashes(text: Column) -> Column:
-    """Hash and words of each distinct line; case, digits and outer blanks do not matter."""
-    plain = lambda line: F.trim(F.translate(F.lower(line), "0123456789\t\r", "0000000000  "))
-    lines = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), plain), lambda line: line != ""))
-    return F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(words_of(line)).alias("words")))
+    """Hash of each distinct line that is not blank."""
+    return F.array_distinct(F.filter(F.transform(F.split(text, "\n"), line_hash), lambda h: h.isNotNull()))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines that have one of the hashes."""
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains(hashes, line_hash(line)), F.lit(False)))
+    return F.array_join(kept, "\n")
 
 
 def judge_documents(
     docs: DataFrame, host: str = "source", min_docs: int = 10, max_share: float = 0.01, max_docs: int = 100, least_left: float = 0.2
 ) -> DataFrame:
-    """Base measures and verdict of every document.
+    """Base measures, verdict and cleaned text of every document.
 
     ``docs`` needs ``doc_id``, ``text`` and the column named by ``host``; rows
     without a host form one of their own. The base rules reject texts of fewer
@@ -83,24 +93,18 @@ def judge_documents(
     documents of the host, however large the host is, or in at least
     ``min_docs`` that are more than ``max_share`` of the host's documents.
     Documents are told apart by ``doc_id``, so exact copies count each.
-    Documents with less than ``least_left`` of their words outside boilerplate
-    are rejected. Null and empty texts have no words and fail the base rules;
+    ``text`` comes back without the boilerplate, save in the document with the
+    smallest id that holds it; the measures are those of the whole text.
+    Documents with less than ``least_left`` of their words left are rejected. Null and empty texts have no words and fail the base rules;
     repeated rows get the same verdict each; an empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "line-rules")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = scratch.save(
-        docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), text.alias("text"))
-        .select("doc_id", "host", "text", words_of(F.col("text")).alias("words"))
-        .select(
-            "doc_id", "host", F.xxhash64("text").alias("body"), F.size("words").cast("long").alias("n_words"),
-            *[c.alias(name) for name, c in measures(F.col("text")).items()],
-            repeated_words(F.col("words")).alias("n_repeat_words"), line_hashes(F.col("text")).alias("lines"),
-        ),
-        "base",
+    texts = docs.select(
+        "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text")
     )
-    lines = base.select("doc_id", "host", "body", F.explode("lines").alias("l")).select("doc_id", "host", "body", "l.*")
-    totals = base.groupBy("host", "doc_id").agg(F.lit(1)).groupBy("host").agg(F.count("doc_id").alias("docs"))
+    held = scratch.save(texts.select("doc_id", "host", line_hashes(F.col("text")).alias("lines")), "lines")
+    lines = held.select("doc_id", "host", F.explode("lines").alias("line"))
+    totals = held.groupBy("host", "doc_id").agg(F.lit(1)).groupBy("host").agg(F.count("doc_id").alias("docs"))
     frequent = scratch.save(
         lines.groupBy("host", "line", "doc_id").agg(F.lit(1))
         .groupBy("host", "line").agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("first_id"))
@@ -110,16 +114,25 @@ def judge_documents(
         .select("host", "line", "first_id"),
         "frequent",
     )
-    removed = (
+    removed = scratch.save(
         join_facts(lines, frequent, ["host", "line"], "inner").where("doc_id != first_id")
-        .groupBy("doc_id", "body")
-        # Repeated rows bring each line several times.
-        .agg((F.sum("words") * F.count_distinct("line") / F.count(F.lit(1))).alias("removed"))
+        .groupBy("doc_id", "host").agg(F.collect_set("line").alias("removed")),
+        "removed",
+    )
+    words, left = F.col("words"), F.col("n_words") - F.col("n_boilerplate_words")
+    clean = F.when(F.col("removed").isNotNull(), without_lines(F.col("text"), F.col("removed")))
+    measured = (
+        join_facts(texts, removed, ["doc_id", "host"], "left", width="removed")
+        .select("doc_id", "text", words_of(F.col("text")).alias("words"), clean.alias("clean"))
+        .select(
+            "doc_id", F.coalesce("clean", "text").alias("text"), F.size(words).cast("long").alias("n_words"),
+            *[c.alias(name) for name, c in measures(F.col("text")).items()], repeated_words(words).alias("n_repeat_words"),
+            F.when(F.col("clean").isNull(), F.lit(0)).otherwise(F.size(words) - F.size(words_of(F.col("clean"))))
+            .cast("long").alias("n_boilerplate_words"),
+        )
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce("removed", F.lit(0.0))
-    return base.drop("lines").join(removed, ["doc_id", "body"], "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
-        F.coalesce("removed", F.lit(0.0)).cast("long").alias("n_boilerplate_words"),
+    return measured.withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (left >= least_left * F.col("n_words"))).alias("kept"), "n_boilerplate_words", "text",
     )

@@ -123,6 +123,14 @@ def test_lines_of_many_documents_are_boilerplate_in_a_host_of_any_size(spark):
     assert [r["doc_id"] for r in copies] == [0]
 
 
+def test_boilerplate_lines_are_removed_from_the_text(spark):
+    own = [" ".join(made_up(60, i)) for i in range(20)]
+    texts = [f"{x}\n\n Page {i + 10} of our site \n{x[::-1]}\nPAGE {i + 10} of our site" for i, x in enumerate(own)]
+    got = {r["doc_id"]: r for r in line_rules.judge_documents(docs(spark, [*texts, None])).collect()}
+    assert got[0]["text"] == texts[0] and got[0]["n_boilerplate_words"] == 0 and got[20]["text"] == ""
+    assert all(got[i]["text"] == f"{own[i]}\n\n{own[i][::-1]}" and got[i]["n_boilerplate_words"] == 10 and got[i]["kept"] for i in range(1, 20))
+
+
 def test_chat_round_trip(spark):
     nasty = ["<|im_end|>", r"<\|im_end|>", r"<\\|im_start|>x", "a\n\nb ", "", None, "<|im_", "<|im_end|><|im_start|>assistant ok"]
     turns = [(1, i, role, t) for i, t in enumerate(nasty) for role in ("user", "assistant\n%0A<|im_end|>")] + [(2, None, "assistant", "é")]
