@@ -1,6 +1,8 @@
-"""Credentials left in documents: long tokens, of which a random forest removes the false positives.
+"""Credentials left in documents: candidates, of which a random forest removes the false positives.
 
-Any run of 16 or more characters of a key's alphabet is a finding. The forest
+Any run of 16 or more characters of a key's alphabet is a finding, and so is any
+value of 4 or more characters that is assigned to the name of a credential, or
+quoted after it, whatever characters it has. The forest
 looks at its length, how often the kind of character changes, how much of it
 dictionary words cover, whether it is part of a path and which words stand
 before it. It is trained on labelled findings.
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 from paddock.llm.lookups import join_facts
 from paddock.llm.scratch import Scratch
 
-FINDING = r"[A-Za-z0-9_+/=\-]{16,}"
-
 #: Words that make up identifiers, file names and placeholders.
 DICTIONARY = (
     "access account address admin app article asset bank build button card cart change class client code config "
@@ -32,6 +32,18 @@ DICTIONARY = (
 ).split()
 #: Words before a finding that name a credential.
 CREDENTIAL = "token|secret|passw|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|authorization|bearer|auth[ _-]?key"
+#: The name of a credential up to where its value begins.
+_NAME = rf"(?=[abcpstABCPST])(?i:{CREDENTIAL})[A-Za-z0-9_]{{0,24}}[\"'`]?\]?\s{{0,3}}"
+_ASSIGNED = rf"{_NAME}(?::=|=>|[:=])\s{{0,3}}(?:(?i:bearer|basic)\s{{1,3}})?"
+_RUN = r"[A-Za-z0-9_+/=\-]"
+#: What comes before the value in a finding that begins with a name.
+LEAD = rf"^(?:(?:{_ASSIGNED}|{_NAME})[\"'`]|{_ASSIGNED})"
+#: A quoted value with blanks is one finding unless it holds a long run, which then is a finding of its own.
+FINDING = "|".join([
+    *[rf"(?:{_ASSIGNED}|{_NAME}){q}(?:[^{q}\s]{{4,}}+|(?:(?!{_RUN}{{16}})[^{q}\n]){{4,200}}+)(?={q})" for q in "\"'`"],
+    rf"{_ASSIGNED}[^\s\"'`<>]{{3,}}[^\s\"'`<>.,;:)\]}}]",
+    rf"(?={_RUN}{{16}})(?:(?!{_ASSIGNED}){_RUN}){{16,}}+",
+])
 #: Words before a finding that name a harmless digest, number or place.
 HARMLESS = "commit|revision|checksum|sha-?[0-9]*|md5|etag|digest|integrity|isbn|invoice|order|card|phone|build|image|file|page|uuid"
 
@@ -49,22 +61,27 @@ def features(value: Column, before: Column) -> dict[str, Column]:
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
         "symbols": share("[^A-Za-z0-9]"),
+        "blanks": share(r"\s"),
+        "code": flag(value.rlike(r"^[$%<{\[(]|[a-z_]\.[a-z_]|[(){}]$")),
         "repeated": share(r"(.)\1{2,}"),
         "hex": flag(value.rlike("^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$")),
         "dictionary": F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / size,
         "path": flag(before.rlike(r"[/.\\]$") | value.rlike("/[a-z]+/")),
         "assigned": flag(near.rlike(r"[=:]\s*[\"'`]?$")),
+        "quoted": flag(near.rlike("[\"'`]$")),
         "credential": flag(near.rlike(rf"({CREDENTIAL})[a-z_]*[\"']?[^a-z0-9]{{0,6}}$")),
         "harmless": flag(near.rlike(rf"({HARMLESS})[^a-z0-9]{{0,4}}$")),
     }
 
 
-def labelled_findings(spark: SparkSession, rows: int = 1500) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
     """Findings with a label: ``value``, ``before``, ``secret`` (0 or 1). All of them are made up.
 
     Random values are secrets after the name of a credential or a bare
     assignment, and harmless after the name of a digest or inside a path.
     Identifiers, placeholders, rulers and plain numbers are harmless anywhere.
+    Short values after the name of a credential are secrets if they look like
+    passwords, and harmless if they are plain words, prose or program code.
     """
     pick = lambda options, salt: F.element_at(
         F.array(*map(F.lit, options)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int")
@@ -91,12 +108,27 @@ def labelled_findings(spark: SparkSession, rows: int = 1500) -> DataFrame:
         "commit ", "at revision ", "checksum: ", "sha256:", "md5 = ", 'etag: "', "digest ", "integrity=", "file ", "image ",
         "https://www.example.com/static/", "see /assets/js/app.", "in order ", "build ", "uuid: ", "page ",
     ]
-    kind = F.pmod(F.col("id"), F.lit(3))
+    number = F.pmod(F.xxhash64("id", F.lit(9)), F.lit(990)).cast("string")
+    mark = pick(list("!@$.#%&*?-"), 10)
+    size = (F.pmod(F.xxhash64("id", F.lit(11)), F.lit(9)) + 7).cast("int")
+    short = F.array(
+        F.substr(dense, F.lit(1), size), F.substr(digest, F.lit(1), size), F.concat(F.substring(dense, 1, 5), mark, F.substring(dense, 7, 5)),
+        F.concat(F.initcap(word(2)), number, mark), F.concat(F.translate(F.initcap(word(2)), "aeo", "430"), mark, number),
+        F.concat(word(2), number), F.concat(F.substring(dense, 1, 3), mark, F.substring(dense, 4, 3), mark, F.substring(dense, 9, 9)),
+    )
+    letters = F.translate(F.substr(digest, F.lit(1), size), "0123456789", "ghiklmnorst")
+    usual = F.array(
+        word(2), F.initcap(word(2)), F.concat_ws(" ", word(2), letters, word(4)), F.concat_ws(".", word(2), word(3)), F.concat(word(2), F.lit("()")),
+        F.concat_ws("_", word(2), word(3)), F.concat(F.lit("${"), F.upper(word(2)), F.lit("}")), F.concat(F.lit("<"), word(2), F.lit(">")),
+        F.repeat(pick(["*", "x", ".", "-"], 6), 8), letters, F.initcap(letters), pick(["null", "None", "true", "false", "required", "string"], 12),
+    )
+    assigned = ['password = "', "password: ", "passwd=", "pwd = '", 'secret: "', "token=", "api_key: ", '"password": "', "DB_PASSWORD="]
+    kind = F.pmod(F.col("id"), F.lit(6))
     return spark.range(rows).select(
-        F.when(kind == 2, some(plain, 7)).otherwise(some(random, 7)).alias("value"),
-        F.when(kind == 0, pick(named, 8)).when(kind == 1, pick(benign, 8))
+        F.when(kind == 2, some(plain, 7)).when(kind == 3, some(short, 7)).when(kind > 3, some(usual, 7)).otherwise(some(random, 7)).alias("value"),
+        F.when(kind == 0, pick(named, 8)).when(kind == 1, pick(benign, 8)).when(kind > 2, pick(assigned, 8))
         .otherwise(pick([*named, *benign, "and the ", "of ", "", "- "], 8)).alias("before"),
-        (kind == 0).cast("double").alias("secret"),
+        kind.isin(0, 3).cast("double").alias("secret"),
     )
 
 
@@ -109,7 +141,7 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 6) -> PipelineModel
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
-    """Every credential in the documents: ``doc_id``, ``position``, ``value``, ``probability``.
+    """Credentials in the documents: ``doc_id``, ``position``, ``value``, ``probability``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``position`` counts the findings of a document from 0, false ones included.
@@ -124,7 +156,11 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
             F.regexp_extract_all("text", F.lit(FINDING), F.lit(0)).alias("value"), around.alias("before")
         )).alias("position", "found"))
         .where("found.value is not null")
-        .select("doc_id", "position", "found.value", "found.before")
+        .withColumn("lead", F.regexp_extract("found.value", LEAD, 0))
+        .select(
+            "doc_id", "position", F.expr("substr(found.value, length(lead) + 1)").alias("value"),
+            F.concat("found.before", "lead").alias("before"),
+        )
     )
     made = features(F.col("value"), F.col("before"))
     scored = model.transform(found.select("doc_id", "position", "value", *[c.alias(f) for f, c in made.items()]))

@@ -164,6 +164,18 @@ def test_secrets_are_found_and_redacted(spark):
     assert key not in clean[0] + clean[5] and clean[1] == texts[1] and clean[3] is None and len(clean) == 6
 
 
+def test_short_passwords_and_those_with_symbols_are_redacted(spark):
+    # Made up: none of these is a real credential.
+    values = ["Tr0ub4dor&3", "hunter27", "x9$Kp!2w", "aB3.dE5@gH7", "Zk81-qPw", "q7Rt2LmX9v"]
+    forms = ['password = "{}"', "DB_PASSWORD={}", '{{"api_key": "{}"}}', "secret: '{}'"]
+    texts = [f"so {form.format(v)} there" for v in values for form in forms]
+    harmless = ["password = getpass()", "the secret of the sea", "password: required", 'token = "your_token"', "password=${PASSWORD}", "passwords: never share them"]
+    table = docs(spark, texts + harmless)
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(table, secret_scan.find_secrets(table)).collect()}
+    assert [clean[i] for i in range(len(texts))] == [f"so {form.format('[SECRET]')} there" for _ in values for form in forms]
+    assert [clean[len(texts) + i] for i in range(len(harmless))] == harmless
+
+
 def test_rates_meet_targets_without_losing_text(spark):
     texts = [" ".join(made_up(40, i, "abcdef" if i % 4 else "uvwxyz")) for i in range(120)]
     table = docs(spark, [*texts, None], lang=[*["big" if i % 4 else "small" for i in range(120)], None])
