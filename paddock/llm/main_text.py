@@ -28,7 +28,7 @@ HIDDEN = set("script style head template noscript textarea iframe svg canvas obj
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold what surrounds an article.
-AROUND = set("nav footer aside form button select option menu dialog fieldset".split())
+AROUND = set("nav footer aside button select option menu dialog fieldset".split())
 #: Words in a class, id or role that name what surrounds an article.
 AROUND_NAME = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
@@ -49,13 +49,19 @@ class Block:
     around: bool
     article: bool
     heading: bool
+    wrapper: int = 0
+    home: int = 0
 
 
 @dataclass
 class _Open:
-    name: str
-    around: bool
-    article: bool
+    """An open element; ``wrapper`` and ``home`` number the innermost wrapper and the outermost article it is in, or are 0."""
+
+    name: str = ""
+    around: bool = False
+    article: bool = False
+    wrapper: int = 0
+    home: int = 0
 
 
 @dataclass
@@ -64,13 +70,39 @@ class _Reader:
     open: list[_Open] = field(default_factory=list)
     parts: list[tuple[str, bool]] = field(default_factory=list)
     heading: bool = False
+    #: Of each form and named element: the wrapper it is in, and whether it is a form.
+    wrappers: list[tuple[int, bool]] = field(default_factory=lambda: [(0, False)])
+    #: Of each outermost article: the wrapper it is in.
+    homes: list[int] = field(default_factory=lambda: [0])
+
+    def mark_wrapped(self) -> None:
+        """Mark the blocks in forms and named elements, save those that wrap the article itself.
+
+        Such a wrapper holds the page's longest article or, where there is none, most of
+        its text. A form with most of the text is one too.
+        """
+        words, lengths = [0] * len(self.wrappers), [0] * len(self.homes)
+        for block in self.blocks:
+            n = len(block.text.split())
+            words[block.wrapper] += n
+            lengths[block.home] += 0 if block.around else n
+        for i in range(len(words) - 1, 0, -1):
+            words[self.wrappers[i][0]] += words[i]
+        longest = max(range(1, len(lengths)), key=lengths.__getitem__, default=0)
+        harmless = {0} | {i for i, (_, form) in enumerate(self.wrappers) if (form or not longest) and 2 * words[i] > words[0]}
+        at = self.homes[longest]
+        while at:
+            harmless.add(at)
+            at = self.wrappers[at][0]
+        for block in self.blocks:
+            block.around = block.around or block.wrapper not in harmless
 
     def end_block(self) -> None:
         text = " ".join("".join(x for x, _ in self.parts).split())
         if text:
             linked = sum(len(x.split()) for x, link in self.parts if link)
-            inside = self.open[-1] if self.open else _Open("", False, False)
-            self.blocks.append(Block(text, linked, inside.around, inside.article, self.heading))
+            inside = self.open[-1] if self.open else _Open()
+            self.blocks.append(Block(text, linked, inside.around, inside.article, self.heading, inside.wrapper, inside.home))
         self.parts = []
 
     def start(self, name: str, attributes: str) -> None:
@@ -83,12 +115,17 @@ class _Reader:
             if name == "br":
                 self.parts.append((" ", False))
             return
-        above = self.open[-1] if self.open else _Open("", False, False)
+        above = self.open[-1] if self.open else _Open()
         named = any(AROUND_NAME.search(" ".join(m)) for m in NAMES.findall(attributes)) and name not in {"html", "body", "article", "main"}
         page_header = name == "header" and not above.article
-        self.open.append(_Open(
-            name, above.around or name in AROUND or page_header or named, above.article or name in {"article", "main"}
-        ))
+        wrapper, home, article = above.wrapper, above.home, name in {"article", "main"}
+        if article and not home:
+            self.homes.append(wrapper)
+            home = len(self.homes) - 1
+        if named or name == "form":
+            self.wrappers.append((wrapper, name == "form"))
+            wrapper = len(self.wrappers) - 1
+        self.open.append(_Open(name, above.around or name in AROUND or page_header, above.article or article, wrapper, home))
         self.heading = name in {"h1", "h2", "h3", "h4", "h5", "h6"} or (self.heading and name not in BLOCKS)
 
     def end(self, name: str) -> None:
@@ -122,6 +159,7 @@ def read_blocks(html: str) -> list[Block]:
         elif name:
             reader.end(name) if closing else reader.start(name, token[3] or "")
     reader.end_block()
+    reader.mark_wrapped()
     return reader.blocks
 
 

@@ -197,6 +197,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {1: "Fish & chips\nOne bold word.\nTwo", 2: "", 3: "cut off &am"}
 
 
+def test_an_article_inside_a_form_or_named_wrapper_is_kept(spark):
+    text, comments = " ".join(made_up(40, 1)), " ".join(made_up(90, 2))
+    inner = f"<nav><a href='/'>Home</a></nav><article><p>{text}</p><div class='comments'><p>{comments}</p></div></article>"
+    plain = f"<ul><li><a href='/'>Home</a></li></ul><div><p>{text}</p><p>{text}</p></div>"
+    wraps = [("<form>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<form><div id='page-widget'>", "</div></form>")]
+    pages = [(i, "u", a + x + b) for i, (a, b, x) in enumerate((a, b, x) for a, b in wraps for x in (inner, plain))]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{text}\n{text}" if i % 2 else text for i in range(6)}
+
+
 def test_url_rules_and_classifier(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = [
