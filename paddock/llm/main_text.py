@@ -226,28 +226,41 @@ LABELLED_PLACES = [
     ("<article><aside>", "</aside></article>", 0),
     ("<article><nav>", "</nav></article>", 0),
 ]
-#: Places without an article element: there length and links decide.
-LABELLED_PLAIN = [("<div><p>", "</p></div>"), ("<td>", "</td>"), ("<div>", "</div>")]
 
 
-def labelled_blocks(seed: int = 3, pages: int = 60) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of blocks on small made-up pages, each a mix of labelled places."""
+def plain_page(draw: np.random.Generator) -> list[tuple[str, int, bool, int]]:
+    """A made-up page without an article element: element, words, whether linked, and label of each block in order.
+
+    Links and short blocks next to them surround an article of headings, long
+    paragraphs and short ones next to long text. Either side may be missing.
+    """
+    some = lambda low, high: int(draw.integers(low, high + 1))
+    links = lambda: [("li", some(1, 9), True, 0) for _ in range(some(1, 5))]
+    page = ([("div", some(1, 6), False, 0)] * some(0, 1) + links()) * some(0, 1) + [("h1", some(1, 12), False, 1)] * some(0, 1)
+    for _ in range(some(0, 5)):
+        page.append(("p", some(12, 90), False, 1))
+        page += [[], [("h2", some(1, 8), False, 1)], [("p", some(1, 11), False, 1)], [("h2", some(1, 5), False, 1), ("p", some(1, 11), False, 1)]][some(0, 3)]
+    page.append(("p", some(12, 90), False, 1))
+    after = [("h3", some(1, 4), False, 0)] * some(0, 1) + links() + [("div", some(1, 7), False, 0)] * some(0, 1)
+    return page + (after + [("p", some(20, 60), True, 0)] * some(0, 1)) * some(0, 1)
+
+
+def labelled_blocks(seed: int = 3, pages: int = 240) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of blocks on made-up pages: mixes of labelled places, and whole pages without an article element."""
     draw = np.random.default_rng(seed)
     features, labels = [], []
     for page in range(pages):
-        html, wanted = "", []
-        for _ in range(10):
-            n, link = int(draw.choice([1, 3, 8, 20, 60])), bool(draw.integers(2))
-            if page % 2:
-                before, after, label = LABELLED_PLACES[draw.integers(len(LABELLED_PLACES))]
-            else:
-                before, after = LABELLED_PLAIN[draw.integers(len(LABELLED_PLAIN))]
-                label = int(n >= 8 and not link)
+        if page % 2:
+            places = [LABELLED_PLACES[draw.integers(len(LABELLED_PLACES))] for _ in range(10)]
+            blocks = [(*place[:2], int(draw.choice([1, 3, 8, 20, 60])), bool(draw.integers(2)), place[2]) for place in places]
+        else:
+            blocks = [(f"<div><{name}>", f"</{name}></div>", n, link, label) for name, n, link, label in plain_page(draw)]
+        html = ""
+        for before, after, n, link, label in blocks:
             words = " ".join(["word"] * n)
             html += before + (f"<a href='/'>{words}</a>" if link else words) + after
-            wanted.append(label)
+            labels.append(label)
         features.append(block_features(read_blocks(html)))
-        labels += wanted
     return np.concatenate(features), np.array(labels, float)
 
 

@@ -207,6 +207,15 @@ def test_an_article_inside_a_form_or_named_wrapper_is_kept(spark):
     assert got == {i: f"{text}\n{text}" if i % 2 else text for i in range(6)}
 
 
+def test_short_blocks_of_a_page_without_an_article_element(spark):
+    long = [" ".join(made_up(n, n)) for n in (30, 45, 70, 25)]
+    links = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(4))
+    article = f"<h1>Fish</h1><p>{long[0]}</p><h2>How to fry</h2><p>{long[1]}</p><p>It works.</p><p>{long[2]}</p><h2>End</h2><p>{long[3]}</p>"
+    html = f"<body><div>My site</div><ul>{links}</ul><div>{article}</div><ul>{links}</ul><div>All rights reserved</div></body>"
+    got = extract_main_text(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")).first()["text"]
+    assert got.split("\n") == ["Fish", long[0], "How to fry", long[1], "It works.", long[2], "End", long[3]]
+
+
 def test_url_rules_and_classifier(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = [
