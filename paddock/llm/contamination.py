@@ -53,8 +53,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, perce
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. Returns ``doc_id``, ``item_id``,
     ``item_shingles``, ``found_shingles`` and ``containment``, one row per
-    document and item. Null and empty texts, rows without an id and items of
-    fewer than ``words`` words match nothing; repeated rows count once; of
+    document and item. An item of fewer than ``words`` words is one shingle as a
+    whole. Null and empty texts and rows without an id match nothing; repeated rows count once; of
     several texts under one item_id the best contained one is reported. Empty
     tables give an empty result.
     """
@@ -82,6 +82,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, perce
         .select("doc_id", "item_id", F.size("shingles").alias("n"), F.size(F.array_intersect("shingles", "own")).alias("found"))
         .where(100 * F.col("found") >= percent * F.col("n"))
     )
+    n_words = F.size(words_of(F.col("text")))
+    lengths = benchmark.where("item_id is not null").select(n_words.alias("n")).where(F.col("n").between(1, words - 1)).distinct()
+    columns = ["doc_id", "item_id", F.col("item_shingles").alias("n"), F.col("found_shingles").alias("found")]
+    for (n,) in lengths.collect():
+        pairs = pairs.unionByName(contained_items(docs, benchmark.where(n_words == n), n, percent).select(*columns))
     best = F.max(F.struct((F.col("found") / F.col("n")).alias("containment"), "n", "found"))
     return pairs.groupBy("doc_id", "item_id").agg(best.alias("b")).select(
         "doc_id", "item_id", F.col("b.n").alias("item_shingles"), F.col("b.found").alias("found_shingles"), "b.containment"

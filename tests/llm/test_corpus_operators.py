@@ -76,7 +76,7 @@ def test_contained_items_are_those_of_brute_force(spark):
     texts = [None, "", long_text, *(f"{long_text} {x.upper()}! {long_text}" for x in items), " ".join(items[3].split()[:40])]
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (None, items[2])], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in contamination.contained_items(docs(spark, texts), benchmark).collect()}
-    assert got == {(4, 1), (5, 2), (6, 3)}
+    assert got == {(3, 0), (4, 1), (5, 2), (6, 3)}
 
 
 def test_resampling_keeps_clean_text_and_drops_symbols(spark):
