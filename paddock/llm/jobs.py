@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import contamination, language_id, line_rules, main_text, mixing, near_duplicates, resampling, secret_scan, url_filter
+from paddock.llm import (
+    contamination, fill_in_middle, language_id, line_rules, main_text, mixing, near_duplicates, ranked_search, resampling, secret_scan, url_filter,
+)
 
 #: Share of the corpus's words that each language shall have.
 LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -78,3 +80,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block the address of every page."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, part lengths and hash of every document as a fill-in-the-middle text, and hash of the text restored from it."""
+    docs = _table(spark, folder, "documents")
+    cut = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("cut")).select("doc_id", "cut.*")
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item."""
+    return ranked_search.search(ranked_search.build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
