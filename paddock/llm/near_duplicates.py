@@ -28,7 +28,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,11 @@ BLOCK_SKETCHES = 4_096
 #: Least bits of a parity sketch; larger sets get the next power of two above their size.
 SKETCH_BITS = 1_024
 
-#: Rows of two kinds: a document's size, set fingerprint and sketch (``plan`` null), and its signatures.
-SET_SCHEMA = "doc_id long, n_shingles long, plan long, signature long, set_b long, sketch binary"
+#: The signatures are shuffled in this many parts, one after the other, so that only one part's files are on disk.
+SIGNATURE_PARTS = 4
+
+FACTS = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary"
+SIGNATURES = "doc_id long, plan long, signature long"
 
 
 def max_difference(total: int, percent: int) -> int:
@@ -122,45 +125,50 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(((shingles >> np.uint64(24)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def _describe(percent: int, words: int):
-    """Task function: each document's set size, set fingerprint and segment signatures."""
+def _bands(n: int, percent: int) -> list[int]:
+    """The size bands in which a set of ``n`` shingles can meet a similar but different one."""
     firsts = size_bands(percent)
+    own = bisect_right(firsts, n) - 1
+    near = [x for x in (own, own + 1) if n and (x == own or 100 * n >= percent * firsts[x])]
+    return [x for x in near if max_difference(n + min(firsts[x + 1] - 1, n * 100 // percent), percent)]
 
-    def bands_of(n: int) -> list[int]:
-        """The size bands in which a set can meet a similar but different one."""
-        own = bisect_right(firsts, n) - 1
-        near = [x for x in (own, own + 1) if n and (x == own or 100 * n >= percent * firsts[x])]
-        return [x for x in near if max_difference(n + min(firsts[x + 1] - 1, n * 100 // percent), percent)]
+
+def _describe(percent: int, words: int):
+    """Task function: each document's set size, set fingerprint and sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, sketches, plans, made = [], [], [], [], []
-            for row, found in enumerate(shingle_sets(batch.column(1), words)):
+            sizes, marks, sketches = [], [], []
+            for found in shingle_sets(batch.column(1), words):
                 sizes.append(len(found))
                 marks.append([mix(found ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)])
-                bands = bands_of(len(found))
-                sketches.append(parity_sketch(found) if bands else None)
-                for band in bands:
+                sketches.append(parity_sketch(found) if _bands(len(found), percent) else None)
+            marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(sketches, pa.binary())],
+                names=[x.split()[0] for x in FACTS.split(", ")],
+            )
+
+    return run
+
+
+def _sign(percent: int, words: int):
+    """Task function: each document's segment signatures."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plans, made = [], []
+            for row, found in enumerate(shingle_sets(batch.column(1), words)):
+                for band in _bands(len(found), percent):
                     keep, whole, near = signatures(found, band, percent)
                     plan = keep | len(whole) << 24 | (band + 1) << 48
                     plans += [(row, plan, len(whole)), (row, -plan, len(near))]
                     made += [whole, near]
-            marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
-            none = pa.nulls(batch.num_rows, pa.int64())
-            names = [x.split()[0] for x in SET_SCHEMA.split(", ")]
-            ids = batch.column(0)
-            facts = [pa.array(sizes, pa.int64()), none, pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays([ids, *facts], names=names)
             if made:
                 row, plan, count = np.array(plans, np.int64).T
-                values = pa.array(np.concatenate(made).view(np.int64))
-                none = pa.nulls(len(values), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(np.repeat(row, count))), none, pa.array(np.repeat(plan, count)), values, none,
-                        pa.nulls(len(values), pa.binary()),
-                    ],
-                    names=names,
+                    [batch.column(0).take(pa.array(np.repeat(row, count))), pa.array(np.repeat(plan, count)), pa.array(np.concatenate(made).view(np.int64))],
+                    names=[x.split()[0] for x in SIGNATURES.split(", ")],
                 )
 
     return run
@@ -293,17 +301,22 @@ def _in_blocks(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(percent), "u long, v long")
 
 
-def _shared_signatures(made: DataFrame) -> DataFrame:
-    """(doc_id, signature) of the signatures that several documents have, without those a document can spare."""
-    frequent = made.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+def _held_signatures(scratch: Scratch, made: DataFrame) -> DataFrame:
+    """The rows of ``made`` whose signature several rows have, with their number."""
+    held = []
+    for part in range(SIGNATURE_PARTS):
+        some = made.where(F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part)
+        frequent = some.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+        held.append(scratch.save(some.join(frequent, "signature"), f"held-{part}"))
+    return reduce(DataFrame.unionByName, held)
+
+
+def _needed_signatures(held: DataFrame) -> DataFrame:
+    """(doc_id, signature) of shared signatures, without those a document can spare."""
     whole = F.when(F.col("plan") > 0, F.struct("holders", "signature"))
-    mine = (
-        made.join(frequent, "signature")
-        .groupBy("doc_id", F.abs("plan").alias("plan"))
-        .agg(
-            F.sort_array(F.collect_list(whole)).alias("whole"),
-            F.collect_list(F.when(F.col("plan") < 0, F.col("signature"))).alias("near"),
-        )
+    mine = held.groupBy("doc_id", F.abs("plan").alias("plan")).agg(
+        F.sort_array(F.collect_list(whole)).alias("whole"),
+        F.collect_list(F.when(F.col("plan") < 0, F.col("signature"))).alias("near"),
     )
     count = lambda shift: F.shiftright("plan", shift).bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
     # Signatures that no other document has are a document's rarest and fill its quota first.
@@ -329,19 +342,20 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = scratch.save(texts.mapInArrow(_describe(percent, words), SET_SCHEMA), "sets")
+    rows = scratch.save(texts.mapInArrow(_describe(percent, words), FACTS), "rows")
 
     same_set = ["n_shingles", "set_a", "set_b"]
-    rows = scratch.save(
-        sets.where("plan is null").select("doc_id", "n_shingles", F.col("signature").alias("set_a"), "set_b", "sketch"), "rows"
-    )
-    first = rows.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
+    repeated = rows.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    repeated = scratch.save(repeated.where("n > 1").drop("n"), "repeated")
     copies = scratch.save(
-        rows.join(first, same_set).where("doc_id != first_id").select("doc_id").distinct(), "copies"
+        join_facts(rows.drop("sketch"), repeated, same_set, "inner").where("doc_id != first_id").distinct(), "copies"
     )
-    made = sets.where("plan is not null and doc_id is not null").select("doc_id", "plan", "signature")
-    shared = scratch.save(_shared_signatures(join_facts(made, copies, "doc_id", "left_anti")).distinct(), "shared")
-    scratch.clear("sets")
+    different = join_facts(texts.where("doc_id is not null"), copies.select("doc_id"), "doc_id", "left_anti")
+    made = scratch.save(different.mapInArrow(_sign(percent, words), SIGNATURES), "signatures")
+    held = _held_signatures(scratch, made)
+    scratch.clear("signatures")
+    shared = scratch.save(_needed_signatures(held).distinct(), "shared")
+    scratch.clear(*[f"held-{part}" for part in range(SIGNATURE_PARTS)])
 
     hubs = shared.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     groups = shared.join(hubs, "signature").select("hub", "doc_id").distinct()
@@ -349,6 +363,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     sketched = scratch.save(groups.join(sketches, "doc_id").select("hub", "doc_id", "n", "sketch"), "sketched")
     blocks = sketched.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SKETCHES).cast("int").alias("blocks"))
     possible = scratch.save(_in_blocks(sketched, blocks, percent), "possible")
+    scratch.clear("shared", "sketched")
     nodes = possible.select("u").union(possible.select("v")).distinct()
     clusters = connected_components(nodes, possible).select(F.col("component_id").alias("hub"), F.col("u").alias("doc_id"))
     spokes = scratch.save(clusters.where("doc_id != hub"), "spokes")
@@ -397,10 +412,8 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
             join_facts(families, merged, "family", "left").select("doc_id", F.coalesce("merged", "family").alias("family")),
             "all-families",
         )
-    component = first.join(families.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
-        *same_set, F.coalesce("family", "first_id").alias("component_id")
-    )
-    return rows.join(component, same_set, "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+    scratch.clear("members", "possible")
+    known = join_facts(rows.drop("sketch"), copies, ["doc_id", *same_set], "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    return join_facts(known, families.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("family", "first_id").alias("component_id")
     )
