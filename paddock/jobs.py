@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paddock.operators.current import dedupe_results
 from paddock.operators.partitions import initial_race_table, replace_race_partitions
 from paddock.operators.upsert import bucket_column, merge_into_path
-from paddock.plans import approx, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip
+from paddock.plans import approx, change_log, effects, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip, snapshots
 from paddock.plans.ingest import load_increment, load_snapshot
 from paddock.plans.load_log import record_outcomes
 from paddock.plans.processed import dimensions, fact_final
@@ -548,3 +548,33 @@ def championship_clinch_round(spark: SparkSession, root: str) -> DataFrame:
 def delivery_load_log(spark: SparkSession, root: str) -> DataFrame:
     """Whether each delivery of each fact feed was loaded or refused, from a stored log."""
     return record_outcomes(spark, _archive(spark, root), f"{new_run_folder(spark, 'load-log')}/load_log")
+
+
+# History and causes ---------------------------------------------------------------
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which values every driver and team had from when to when."""
+    return snapshots.dimension_history(_archive(spark, root))
+
+
+def wide_results_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Where wide results loaded with each day's driver and team names differ from a rebuild."""
+    return snapshots.wide_results_drift(_archive(spark, root))
+
+
+def standings_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivery changed in the driver standings, with the values before and after it."""
+    return change_log.standings_change_log(_archive(spark, root))
+
+
+def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each finishing record is due to the driver and how much to the team's season."""
+    archive = _archive(spark, root)
+    return effects.driver_car_effects(archive.results, archive.races)
+
+
+def undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stops made before the car right ahead stopped, and whether they gained the place."""
+    archive = _archive(spark, root)
+    return laps.undercut_outcomes(archive.lap_times, archive.pit_stops)

@@ -324,3 +324,30 @@ def team_pit_stop_ranking(pit_stops: DataFrame, results: DataFrame, races: DataF
     )
     rank = F.rank().over(Window.partitionBy("race_year").orderBy(F.asc("mean_stop_ms")))
     return agg.withColumn("team_rank", rank)
+
+
+def undercut_outcomes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Every stop made right behind a car that stopped later, and whether it gained the place.
+
+    The car ahead is looked up by race, lap and running position, so cars are
+    never paired beyond neighbours on the track.
+    """
+    laps = current_laps(lap_times, "position").select("raceId", "driverId", "lap", "position")
+    stops = current_stops(pit_stops, "lap").where("lap is not null").groupBy(*CAR).agg(F.collect_set("lap").alias("stop_laps"))
+    chasers = stops.select("raceId", F.col("driverId").alias("chaser_id"), F.explode("stop_laps").alias("chaser_lap"))
+    at = lambda car, lap, position: laps.select("raceId", F.col("driverId").alias(car), F.col("lap").alias(lap), F.col("position").alias(position))
+    attempts = (
+        chasers.withColumn("before", F.col("chaser_lap") - 1)
+        .join(at("chaser_id", "before", "place"), ["raceId", "chaser_id", "before"])
+        .withColumn("ahead", F.col("place") - 1)
+        .join(at("target_id", "before", "ahead"), ["raceId", "before", "ahead"])
+        .join(stops.select("raceId", F.col("driverId").alias("target_id"), "stop_laps"), ["raceId", "target_id"])
+        .withColumn("target_lap", F.array_min(F.filter("stop_laps", lambda lap: lap > F.col("chaser_lap"))))
+        .where(~F.array_contains("stop_laps", F.col("chaser_lap")) & F.col("target_lap").isNotNull())
+        .withColumn("after", F.col("target_lap") + 1)
+    )
+    return (
+        attempts.join(at("chaser_id", "after", "chaser_place"), ["raceId", "chaser_id", "after"], "left")
+        .join(at("target_id", "after", "target_place"), ["raceId", "target_id", "after"], "left")
+        .select("raceId", "chaser_id", "target_id", "chaser_lap", "target_lap", (F.col("chaser_place") < F.col("target_place")).alias("gained"))
+    )
