@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from paddock.operators.current import dedupe_results
 from paddock.operators.partitions import initial_race_table, replace_race_partitions
 from paddock.operators.upsert import bucket_column, merge_into_path
-from paddock.plans import approx, change_log, effects, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip, snapshots
-from paddock.plans.ingest import load_increment, load_snapshot
+from paddock.plans import approx, catalog, change_log, effects, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip, snapshots
+from paddock.plans.ingest import load_delivery
 from paddock.plans.load_log import record_outcomes
 from paddock.plans.processed import dimensions, fact_final
 from paddock.session import new_run_folder
-from paddock.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS
-from paddock.sources.lake import RACE_BUCKET, Lake, count_rows, replace_table, row_count_frame
+from paddock.sources.lake import RACE_BUCKET, Lake, create_table_as, replace_table
 from paddock.sources.tables import FeedArchive
 
 # Races per partition folder for the lap and pit-stop maintenance jobs.
@@ -82,14 +81,14 @@ def merge_source_target_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_rebuild_race_results(spark: SparkSession, root: str) -> DataFrame:
-    """The wide table rebuilt in one pass from the final processed tables."""
+    """The wide table rebuilt in one pass from the final processed tables, replacing the stored one."""
     archive = _archive(spark, root)
     d = archive.latest_delivery("results")
     dims = dimensions(archive, d)
     wide = marts.full_rebuild_race_results(
         fact_final(archive, "results"), dims["races"], dims["circuits"], dims["drivers"], dims["constructors"]
     )
-    return wide.withColumn("created_date", F.to_date(F.lit(d)))
+    return _lake(spark, "full-rebuild").store(wide.withColumn("created_date", F.to_date(F.lit(d))), "presentation", "race_results")
 
 
 # Reports ---------------------------------------------------------------------
@@ -333,14 +332,15 @@ def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_results(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined results rows, written to their own table and read back."""
+    """Quarantined results rows in a table of their own; all other rows are stored for the load."""
     archive = _archive(spark, root)
-    _clean, quarantined = quality.quarantine_split(
+    clean, quarantined = quality.quarantine_split(
         archive.results, archive.races, archive.drivers, archive.constructors
     )
-    path = new_run_folder(spark, "quarantine") + "/results_quarantine"
-    quarantined.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    folder = new_run_folder(spark, "quarantine")
+    create_table_as(clean, f"{folder}/results")
+    create_table_as(quarantined, f"{folder}/results_quarantine")
+    return spark.read.schema(quarantined.schema).parquet(f"{folder}/results_quarantine")
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -388,62 +388,6 @@ def _latest_delivery(archive: FeedArchive) -> str:
     return archive.delivery_dates().agg(F.max("file_date")).first()[0]
 
 
-def _ingest_snapshot_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    archive = _archive(spark, root)
-    spec = FEEDS[feed]
-    lake = _lake(spark, f"ingest-{feed}")
-    load_snapshot(spark, lake, spec, archive.table(feed), _latest_delivery(archive))
-    return lake.read(spark, "processed", feed, list(spec.columns))
-
-
-def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
-    """The circuits snapshot of the latest delivery, stored in the processed layer."""
-    return _ingest_snapshot_job(spark, root, "circuits")
-
-
-def ingest_races(spark: SparkSession, root: str) -> DataFrame:
-    """The races snapshot of the latest delivery, stored one folder per season."""
-    return _ingest_snapshot_job(spark, root, "races")
-
-
-def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
-    """The constructors snapshot of the latest delivery, stored in the processed layer."""
-    return _ingest_snapshot_job(spark, root, "constructors")
-
-
-def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
-    """The drivers snapshot of the latest delivery, with the full name, stored in the processed layer."""
-    return _ingest_snapshot_job(spark, root, "drivers")
-
-
-def _ingest_fact_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Backfill a processed fact from every archived delivery in one pass, stored in race buckets."""
-    archive = _archive(spark, root)
-    spec = FEEDS[feed]
-    lake = _lake(spark, f"ingest-{feed}")
-    return lake.store(fact_final(archive, feed).select(*spec.columns), "processed", feed)
-
-
-def ingest_results(spark: SparkSession, root: str) -> DataFrame:
-    """The processed results after every delivery, stored in race buckets."""
-    return _ingest_fact_job(spark, root, "results")
-
-
-def ingest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
-    """The processed pit stops after every delivery, stored in race buckets."""
-    return _ingest_fact_job(spark, root, "pit_stops")
-
-
-def ingest_lap_times(spark: SparkSession, root: str) -> DataFrame:
-    """The processed lap times after every delivery, stored in race buckets."""
-    return _ingest_fact_job(spark, root, "lap_times")
-
-
-def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
-    """The processed qualifying after every delivery, stored in race buckets."""
-    return _ingest_fact_job(spark, root, "qualifying")
-
-
 def _lake_before(
     spark: SparkSession, archive: FeedArchive, label: str, file_date: str, presentation: bool = True
 ) -> tuple[str, Lake | None]:
@@ -457,13 +401,11 @@ def _lake_before(
 
 def _load_delivery(spark: SparkSession, archive: FeedArchive, lake: Lake, file_date: str) -> DataFrame:
     """Load one archived delivery: full dimension snapshots, then that day's fact rows."""
-    for spec in DIMENSION_FEEDS:
-        load_snapshot(spark, lake, spec, archive.table(spec.name), file_date)
-    for spec in FACT_FEEDS:
-        day = archive.table(spec.name).where(F.col("file_date") == file_date).drop("file_date")
-        load_increment(spark, lake, spec, day, file_date)
-    counts = {s.name: count_rows(spark, lake.path("processed", s.name)) for s in DIMENSION_FEEDS + FACT_FEEDS}
-    return row_count_frame(spark, counts)
+    def rows_of(spec):
+        rows = archive.table(spec.name)
+        return rows.where(F.col("file_date") == file_date).drop("file_date") if spec.is_fact else rows
+
+    return load_delivery(spark, lake, rows_of, file_date)
 
 
 def ingest_batch(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
@@ -578,3 +520,12 @@ def undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Stops made before the car right ahead stopped, and whether they gained the place."""
     archive = _archive(spark, root)
     return laps.undercut_outcomes(archive.lap_times, archive.pit_stops)
+
+
+def layer_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Both layers stored under their names after every delivery, and what each of their columns holds."""
+    archive = _archive(spark, root)
+    lake_root = new_run_folder(spark, "named-layers")
+    refresh.replay_deliveries(spark, archive, lake_root)
+    catalog.name_layers(spark, refresh.committed_lake(spark, lake_root), archive)
+    return catalog.layer_data_dictionary(spark)

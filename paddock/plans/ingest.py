@@ -8,14 +8,18 @@ delivery rewrites only the buckets of the races it carries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.shaping import dedupe_results_in_delivery, require_file_date, shape_feed
 from paddock.operators.upsert import merge_into_path
+from paddock.plans.processed import fact_final
 from paddock.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS, FEEDS, FeedSpec
 from paddock.sources.lake import RACE_BUCKET, Lake, count_rows, replace_table, row_count_frame
 from paddock.sources.raw_files import scan_dated_batch
+from paddock.sources.tables import FeedArchive
 
 
 def prepare_fact(spec: FeedSpec, raw: DataFrame, file_date, source: str = "", clock=None) -> DataFrame:
@@ -59,17 +63,34 @@ def ingest_feed(
         load_snapshot(spark, lake, spec, raw, file_date, source, clock)
 
 
-def ingest_batch(
-    spark: SparkSession, lake: Lake, raw_root: str, file_date: str, source: str = "", clock=None
+def load_delivery(
+    spark: SparkSession, lake: Lake, rows_of: Callable[[FeedSpec], DataFrame], file_date: str, source: str = "", clock=None
 ) -> DataFrame:
-    """Load all eight feeds of one delivery, dimensions first; rows per stored table after."""
+    """Load all eight feeds of one delivery, dimensions first; rows per stored table after.
+
+    ``rows_of`` gives the delivered rows of a feed. A feed that fails stops the
+    load with an error that names it.
+    """
     require_file_date(file_date)
     for spec in DIMENSION_FEEDS + FACT_FEEDS:
+        load = load_increment if spec.is_fact else load_snapshot
         try:
-            ingest_feed(spark, lake, raw_root, spec.name, file_date, source, clock)
+            load(spark, lake, spec, rows_of(spec), file_date, source, clock)
         except Exception as exc:
             raise RuntimeError(f"loading feed {spec.name} of delivery {file_date} failed: {exc}") from exc
     counts = {
         spec.name: count_rows(spark, lake.path("processed", spec.name)) for spec in DIMENSION_FEEDS + FACT_FEEDS
     }
     return row_count_frame(spark, counts)
+
+
+def ingest_batch(
+    spark: SparkSession, lake: Lake, raw_root: str, file_date: str, source: str = "", clock=None
+) -> DataFrame:
+    """Load all eight feeds of one delivery from its raw files; rows per stored table after."""
+    return load_delivery(spark, lake, lambda spec: scan_dated_batch(spark, raw_root, file_date, spec), file_date, source, clock)
+
+
+def backfill(lake: Lake, archive: FeedArchive, feed: str, source: str = "", clock=None) -> None:
+    """Store a processed fact as every delivery of ``archive`` leaves it, in one pass."""
+    lake.store(fact_final(archive, feed, source, clock).select(*FEEDS[feed].columns), "processed", feed)

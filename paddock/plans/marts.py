@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions.scalars import position_points, utc_date_text
 from paddock.operators.replay import FIRST, LAST, failing_deliveries, final_state, strip_history, upsert_history
@@ -205,6 +206,13 @@ def calculated_race_results_after_all(archive: FeedArchive, source: str = "", cl
     return strip_history(_calculated_history(archive, source, clock)).select(*CALCULATED_COLUMNS)
 
 
+def calculated_race_results_schema(scored: DataFrame) -> T.StructType:
+    """Columns and types of the stored scored results, from those of the scored finishes."""
+    stamps = [T.StructField(c, T.TimestampType()) for c in ("created_date", "updated_date")]
+    fields = {f.name: f for f in [*scored.schema, *stamps]}
+    return T.StructType([fields[c] for c in CALCULATED_COLUMNS])
+
+
 def _calculated_history(archive: FeedArchive, source: str = "", clock=None) -> DataFrame:
     dims = dimensions(archive, None, source, clock)
     versions = strip_history(fact_history(archive, "results", source, clock))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from paddock.operators.upsert import bucket_column, path_exists, read_stored, write_partitions
 
@@ -60,12 +61,33 @@ class Lake:
 
     def publish(self, spark: SparkSession, layer: str, tables, database: str) -> None:
         """Name stored tables in the catalog, so that every session reads them as ``database.table``."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/{layer}'")
         for t in tables:
-            name = f"{database}.{t}"
-            spark.catalog.createTable(name, path=self.path(layer, t), source="parquet")
-            if any(c.isPartition for c in spark.catalog.listColumns(name)):
-                spark.catalog.recoverPartitions(name)
+            self.name_table(spark, layer, t, spark.read.parquet(self.path(layer, t)).schema, database=database)
+
+    def name_table(
+        self, spark: SparkSession, layer: str, table: str, schema: T.StructType, folder: str | None = None, database: str | None = None
+    ) -> None:
+        """Name one stored table ``<layer>.<table>``, or in another database; it may hold no rows yet.
+
+        A name that stood for another folder is moved to this one; the files of
+        that folder stay. A table that keeps its files in the catalog's own
+        folder would lose them, so its name is refused.
+        """
+        database, path = database or layer, self.path(layer, folder or table)
+        name = f"{database}.{table}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} holds its own files; choose another database")
+            spark.sql(f"DROP TABLE {name}")
+        partition = next((p for p in (RACE_BUCKET, *schema.fieldNames()) if _is_partition(spark, path, p)), None)
+        columns = [f for f in schema if f.name != partition]
+        if partition:
+            columns.append(schema[partition] if partition in schema.fieldNames() else T.StructField(partition, T.LongType()))
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {f'PARTITIONED BY (`{partition}`)' if partition else ''} LOCATION '{path}'")
+        if partition:
+            spark.catalog.recoverPartitions(name)
 
     def register(self, spark: SparkSession, layer: str, tables) -> None:
         """Name stored tables as temp views, e.g. for ``spark.sql``."""
@@ -73,6 +95,13 @@ class Lake:
             self.read(spark, layer, t).createOrReplaceTempView(t)
 
 
+def _is_partition(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` has a folder for each value of ``column``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    return bool(found)
+
+
 def replace_table(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Replace a whole table; with ``partition``, one folder per value (NULL its own)."""
     writer = df.write.mode("overwrite")

@@ -18,14 +18,16 @@ DIMENSION_TABLES = ("circuits", "races", "constructors", "drivers")
 
 
 class FeedArchive:
-    """Lazily opened feed tables under one root folder."""
+    """Lazily opened feed tables under one root folder; with ``before``, only fact rows of earlier deliveries."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, before: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.before = before
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        rows = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return rows.where(F.col("file_date") < self.before) if self.before and name in FACT_TABLES else rows
 
     @cached_property
     def circuits(self) -> DataFrame:
