@@ -522,6 +522,11 @@ def undercut_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return laps.undercut_outcomes(archive.lap_times, archive.pit_stops)
 
 
+def all_time_drives(spark: SparkSession, root: str) -> DataFrame:
+    """Every race drive ranked over all of history by its pace against the field."""
+    return laps.all_time_drives(_archive(spark, root).lap_times)
+
+
 def layer_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Both layers stored under their names after every delivery, and what each of their columns holds."""
     archive = _archive(spark, root)

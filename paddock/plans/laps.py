@@ -19,6 +19,8 @@ from paddock.operators.current import (
     current_stops,
     dedupe_results,
 )
+from paddock.operators.ordering import global_rank
+from paddock.session import cut_lineage
 
 CAR = ["raceId", "driverId"]
 
@@ -87,6 +89,16 @@ FROM t JOIN m USING (raceId, driverId)
 WHERE t.milliseconds > 1.2 * m.median_ms
 """
 
+# Reference SQL for drives ranked by their pace against the field.
+ALL_TIME_DRIVES_SQL = f"""
+WITH cur AS (SELECT * FROM ({CURRENT_LAPS_SQL}) WHERE milliseconds IS NOT NULL),
+f AS (SELECT raceId, quantile_disc(milliseconds, 0.5) AS field FROM cur GROUP BY raceId),
+c AS (SELECT raceId, driverId, count(*) AS laps, quantile_disc(milliseconds, 0.5) AS own,
+             max(count(*)) OVER (PARTITION BY raceId) AS longest FROM cur GROUP BY raceId, driverId),
+d AS (SELECT raceId, driverId, laps, own / field AS pace FROM c JOIN f USING (raceId) WHERE 2 * laps >= longest AND field > 0)
+SELECT *, rank() OVER (ORDER BY pace) AS drive_rank, rank() OVER (ORDER BY pace) / count(*) OVER () AS top_share FROM d
+"""
+
 # Reference SQL for on-track gains and losses per car.
 LAP_OVERTAKES_SQL = f"""
 WITH cur AS ({CURRENT_LAPS_SQL}),
@@ -351,3 +363,21 @@ def undercut_outcomes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         .join(at("target_id", "after", "target_place"), ["raceId", "target_id", "after"], "left")
         .select("raceId", "chaser_id", "target_id", "chaser_lap", "target_lap", (F.col("chaser_place") < F.col("target_place")).alias("gained"))
     )
+
+
+def all_time_drives(lap_times: DataFrame) -> DataFrame:
+    """Every drive of at least half a race, ranked over all of history by its pace against the race's field.
+
+    Pace is the drive's median lap over the median lap of all cars, so circuits
+    and eras compare. Repeated and re-sent laps change nothing.
+    """
+    laps = current_laps(lap_times, narrow=True).where("milliseconds is not null")
+    median = F.expr("percentile_disc(0.5) within group (order by milliseconds)")
+    cars = laps.groupBy(*CAR).agg(F.count(F.lit(1)).alias("laps"), median.alias("own"))
+    fields = laps.groupBy("raceId").agg(median.alias("field")).where("field > 0")
+    longest = cars.groupBy("raceId").agg(F.max("laps").alias("longest"))
+    drives = cut_lineage(
+        cars.join(fields, "raceId").join(longest, "raceId").where("2 * laps >= longest").select(*CAR, "laps", (F.col("own") / F.col("field")).alias("pace"))
+    )
+    share = F.col("drive_rank") / F.lit(drives.count())
+    return global_rank(drives, "pace", "drive_rank").select(*CAR, "laps", "pace", "drive_rank", share.alias("top_share"))

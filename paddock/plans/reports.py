@@ -1,8 +1,7 @@
 """Reports over the presentation tables: dominance, rankings, trends and checks.
 
-Reports aggregate first and rank afterwards, so any window without a
-partition (an all-time ranking) sees one row per driver or team, never the
-raw rows.
+Reports aggregate first and rank afterwards; all-time rankings are taken in
+ranges of the ranked value.
 """
 
 from __future__ import annotations
@@ -12,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.ordering import global_rank
+from paddock.session import cut_lineage
+
 DEFAULT_ERAS = ((2011, 2020), (2001, 2010))
 
 
@@ -69,8 +71,7 @@ def dominance_by_era(
 def ranking(scored: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFrame:
     """Entities with enough scored finishes, ranked by mean scored points.
 
-    The global rank runs after aggregation and the minimum, so its single
-    partition holds one row per qualifying entity.
+    The rank is taken in ranges of the mean, so no task has to hold all entities.
     """
     agg = scored.groupBy(entity).agg(
         F.count(F.lit(1)).alias("total_races"),
@@ -78,7 +79,7 @@ def ranking(scored: DataFrame, entity: str, min_races: int, rank_name: str) -> D
         F.avg("calculated_points").alias("avg_points"),
     )
     kept = agg.where(F.col("total_races") >= min_races)
-    return kept.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc("avg_points")))).orderBy(
+    return global_rank(cut_lineage(kept), "avg_points", rank_name, descending=True).withColumn(rank_name, F.col(rank_name).cast("int")).orderBy(
         F.desc("avg_points")
     )
 
