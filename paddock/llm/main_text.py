@@ -9,6 +9,7 @@ trained on a small table of labelled blocks.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -36,8 +37,10 @@ AROUND_NAME = re.compile(
     r"social|sponsor\w*|subscribe|tags|toolbar|widget|complementary|contentinfo|navigation|search|alert)(?:$|[\s_-])",
     re.I,
 )
+#: Those of them that name what readers wrote, which can be longer than the article.
+COMMENT_NAME = re.compile(r"(?:^|[\s_-])(comments?|commentlist|disqus|replies|reply|respond)(?:$|[\s_-])", re.I)
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?:!|\?)[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S
+    r"<!--.*?(?:-->|$)|<(?:!|\?)[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$))|[^>])*+)(?:>|$)", re.S
 )
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -62,6 +65,17 @@ class _Open:
     article: bool = False
     wrapper: int = 0
     home: int = 0
+    link: bool = False
+
+
+@dataclass
+class _Wrapper:
+    """A form or an element whose name says that it surrounds an article."""
+
+    above: int = 0
+    home: int = 0
+    form: bool = False
+    comments: bool = False
 
 
 @dataclass
@@ -70,8 +84,9 @@ class _Reader:
     open: list[_Open] = field(default_factory=list)
     parts: list[tuple[str, bool]] = field(default_factory=list)
     heading: bool = False
-    #: Of each form and named element: the wrapper it is in, and whether it is a form.
-    wrappers: list[tuple[int, bool]] = field(default_factory=lambda: [(0, False)])
+    #: Where the open elements of each name stand in ``open``, and under "" those that are blocks.
+    places: dict[str, list[int]] = field(default_factory=lambda: defaultdict(list))
+    wrappers: list[_Wrapper] = field(default_factory=lambda: [_Wrapper()])
     #: Of each outermost article: the wrapper it is in.
     homes: list[int] = field(default_factory=lambda: [0])
 
@@ -79,21 +94,26 @@ class _Reader:
         """Mark the blocks in forms and named elements, save those that wrap the article itself.
 
         Such a wrapper holds the page's longest article or, where there is none, most of
-        its text. A form with most of the text is one too.
+        its text. A form with most of the text is one too, and so is an element inside an
+        article that holds most of it, unless readers wrote that.
         """
-        words, lengths = [0] * len(self.wrappers), [0] * len(self.homes)
+        words, lengths, whole = [0] * len(self.wrappers), [0] * len(self.homes), [0] * len(self.homes)
         for block in self.blocks:
             n = len(block.text.split())
             words[block.wrapper] += n
+            whole[block.home] += n
             lengths[block.home] += 0 if block.around else n
         for i in range(len(words) - 1, 0, -1):
-            words[self.wrappers[i][0]] += words[i]
+            words[self.wrappers[i].above] += words[i]
         longest = max(range(1, len(lengths)), key=lengths.__getitem__, default=0)
-        harmless = {0} | {i for i, (_, form) in enumerate(self.wrappers) if (form or not longest) and 2 * words[i] > words[0]}
+        harmless = {0} | {
+            i for i, w in enumerate(self.wrappers)
+            if ((w.form or not longest) and 2 * words[i] > words[0]) or (w.home and not w.comments and 2 * words[i] > whole[w.home])
+        }
         at = self.homes[longest]
         while at:
             harmless.add(at)
-            at = self.wrappers[at][0]
+            at = self.wrappers[at].above
         for block in self.blocks:
             block.around = block.around or block.wrapper not in harmless
 
@@ -105,39 +125,52 @@ class _Reader:
             self.blocks.append(Block(text, linked, inside.around, inside.article, self.heading, inside.wrapper, inside.home))
         self.parts = []
 
+    def close(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        while len(self.open) > place:
+            name = self.open.pop().name
+            self.places[name].pop()
+            if name in BLOCKS:
+                self.places[""].pop()
+
     def start(self, name: str, attributes: str) -> None:
+        if name == "a":
+            self.end(name)
         if name in BLOCKS:
             self.end_block()
             # A paragraph, item or cell ends where its next sibling begins.
             if self.open and self.open[-1].name == name and name in {"p", "li", "td", "th", "tr", "dd", "dt", "option"}:
-                self.open.pop()
+                self.close(len(self.open) - 1)
         if name in VOID:
             if name == "br":
                 self.parts.append((" ", False))
             return
         above = self.open[-1] if self.open else _Open()
-        named = any(AROUND_NAME.search(" ".join(m)) for m in NAMES.findall(attributes)) and name not in {"html", "body", "article", "main"}
+        names = [" ".join(m) for m in NAMES.findall(attributes)] if name not in {"html", "body", "article", "main"} else []
         page_header = name == "header" and not above.article
         wrapper, home, article = above.wrapper, above.home, name in {"article", "main"}
         if article and not home:
             self.homes.append(wrapper)
             home = len(self.homes) - 1
-        if named or name == "form":
-            self.wrappers.append((wrapper, name == "form"))
+        if name == "form" or any(map(AROUND_NAME.search, names)):
+            comments = self.wrappers[wrapper].comments or any(map(COMMENT_NAME.search, names))
+            self.wrappers.append(_Wrapper(wrapper, home, name == "form", comments))
             wrapper = len(self.wrappers) - 1
-        self.open.append(_Open(name, above.around or name in AROUND or page_header, above.article or article, wrapper, home))
+        self.places[name].append(len(self.open))
+        if name in BLOCKS:
+            self.places[""].append(len(self.open))
+        around = above.around or name in AROUND or page_header
+        self.open.append(_Open(name, around, above.article or article, wrapper, home, above.link or name == "a"))
         self.heading = name in {"h1", "h2", "h3", "h4", "h5", "h6"} or (self.heading and name not in BLOCKS)
 
     def end(self, name: str) -> None:
         if name in BLOCKS:
             self.end_block()
             self.heading = False
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].name == name:
-                del self.open[i:]
-                break
-            if self.open[i].name in BLOCKS and name not in BLOCKS:
-                break
+        place, block = (x[-1] if x else -1 for x in (self.places[name], self.places[""]))
+        # An inline element that began outside the current block stays open.
+        if place >= 0 and (name in BLOCKS or place > block):
+            self.close(place)
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -147,7 +180,7 @@ def read_blocks(html: str) -> list[Block]:
         token = TOKEN.search(html, at)
         text = html[at : token.start() if token else len(html)]
         if text:
-            reader.parts.append((unescape(text), any(x.name == "a" for x in reader.open[-4:])))
+            reader.parts.append((unescape(text), bool(reader.open) and reader.open[-1].link))
         if not token:
             break
         at = token.end()
@@ -271,7 +304,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     block becomes one space, and blocks are joined by line feeds in page order.
     A null or empty page and one without an article have an empty text; broken
     and cut off markup is read as far as it goes; repeated rows come back as
-    often as they came.
+    often as they came, and an empty table gives an empty result.
     """
     tree = tree or Tree.fit(*labelled_blocks())
 

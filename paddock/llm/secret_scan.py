@@ -1,9 +1,9 @@
 """Credentials left in documents: candidates, of which a random forest removes the false positives.
 
-Any run of 16 or more characters of a key's alphabet is a finding, and so is any
-value of 4 or more characters that is assigned to the name of a credential, or
-quoted after it, whatever characters it has. The forest
-looks at its length, how often the kind of character changes, how much of it
+Any run of 16 or more characters of a key's alphabet is a finding, and so are
+signed web tokens, passwords inside addresses, and any value of 4 or more
+characters that is assigned to the name of a credential, or quoted after it,
+whatever characters it has. The forest looks at its length, how often the kind of character changes, how much of it
 dictionary words cover, whether it is part of a path and which words stand
 before it. It is trained on labelled findings.
 """
@@ -34,14 +34,20 @@ DICTIONARY = (
 CREDENTIAL = "token|secret|passw|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|authorization|bearer|auth[ _-]?key"
 #: The name of a credential up to where its value begins.
 _NAME = rf"(?=[abcpstABCPST])(?i:{CREDENTIAL})[A-Za-z0-9_]{{0,24}}[\"'`]?\]?\s{{0,3}}"
-_ASSIGNED = rf"{_NAME}(?::=|=>|[:=])\s{{0,3}}(?:(?i:bearer|basic)\s{{1,3}})?"
+_ASSIGNED = rf"{_NAME}(?::=|=>|[:=]|(?<=\s)(?:is|was)(?=\s))\s{{0,3}}(?:(?i:bearer|basic)\s{{1,3}})?"
 _RUN = r"[A-Za-z0-9_+/=\-]"
+#: An address up to the password of its user.
+_ADDRESS = r"[a-z][a-z0-9+.\-]{1,20}://[^\s/:@\"'<>]{0,64}:"
+#: How keys of well-known services and signed web tokens begin.
+ISSUED = "AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|sk_live_|sk-|xox[abp]-|AIza|eyJ"
 #: What comes before the value in a finding that begins with a name.
-LEAD = rf"^(?:(?:{_ASSIGNED}|{_NAME})[\"'`]|{_ASSIGNED})"
+LEAD = rf"^(?:(?:{_ASSIGNED}|{_NAME})[\"'`]|{_ASSIGNED}|{_ADDRESS})"
 #: A quoted value with blanks is one finding unless it holds a long run, which then is a finding of its own.
 FINDING = "|".join([
-    *[rf"(?:{_ASSIGNED}|{_NAME}){q}(?:[^{q}\s]{{4,}}+|(?:(?!{_RUN}{{16}})[^{q}\n]){{4,200}}+)(?={q})" for q in "\"'`"],
+    *[rf"(?:{_ASSIGNED}|{_NAME}){q}(?:[^{q}\s]{{4,}}+|(?:(?!{_RUN}{{16}})[^{q}\n]){{4,}}+)(?={q})" for q in "\"'`"],
     rf"{_ASSIGNED}[^\s\"'`<>]{{3,}}[^\s\"'`<>.,;:)\]}}]",
+    rf"{_ADDRESS}[^\s@/\"'<>]{{3,}}(?=@)",
+    rf"eyJ{_RUN}{{6,}}\.{_RUN}{{6,}}\.{_RUN}{{6,}}",
     rf"(?={_RUN}{{16}})(?:(?!{_ASSIGNED}){_RUN}){{16,}}+",
 ])
 #: Words before a finding that name a harmless digest, number or place.
@@ -67,21 +73,25 @@ def features(value: Column, before: Column) -> dict[str, Column]:
         "hex": flag(value.rlike("^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$")),
         "dictionary": F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / size,
         "path": flag(before.rlike(r"[/.\\]$") | value.rlike("/[a-z]+/")),
-        "assigned": flag(near.rlike(r"[=:]\s*[\"'`]?$")),
+        "assigned": flag(near.rlike(r"([=:]|\s(is|was))\s*[\"'`]?$")),
         "quoted": flag(near.rlike("[\"'`]$")),
-        "credential": flag(near.rlike(rf"({CREDENTIAL})[a-z_]*[\"']?[^a-z0-9]{{0,6}}$")),
+        "credential": flag(near.rlike(rf"({CREDENTIAL})[a-z_]*[\"']?(\s(is|was))?[^a-z0-9]{{0,6}}$")),
+        "issued": flag(value.rlike(f"^({ISSUED})")),
+        "address": flag(before.rlike("://[^\\s/:@]*:$")),
         "harmless": flag(near.rlike(rf"({HARMLESS})[^a-z0-9]{{0,4}}$")),
     }
 
 
-def labelled_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 4500) -> DataFrame:
     """Findings with a label: ``value``, ``before``, ``secret`` (0 or 1). All of them are made up.
 
     Random values are secrets after the name of a credential or a bare
     assignment, and harmless after the name of a digest or inside a path.
     Identifiers, placeholders, rulers and plain numbers are harmless anywhere.
     Short values after the name of a credential are secrets if they look like
-    passwords, and harmless if they are plain words, prose or program code.
+    passwords, and harmless if they are plain words, prose or program code; the
+    same goes for passwords in addresses. Keys that begin like those of well-known
+    services are secrets after any text.
     """
     pick = lambda options, salt: F.element_at(
         F.array(*map(F.lit, options)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int")
@@ -122,13 +132,21 @@ def labelled_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
         F.concat_ws("_", word(2), word(3)), F.concat(F.lit("${"), F.upper(word(2)), F.lit("}")), F.concat(F.lit("<"), word(2), F.lit(">")),
         F.repeat(pick(["*", "x", ".", "-"], 6), 8), letters, F.initcap(letters), pick(["null", "None", "true", "false", "required", "string"], 12),
     )
-    assigned = ['password = "', "password: ", "passwd=", "pwd = '", 'secret: "', "token=", "api_key: ", '"password": "', "DB_PASSWORD="]
-    kind = F.pmod(F.col("id"), F.lit(6))
+    issued = F.array(
+        F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 3, 16))), F.concat(pick(["ghp_", "sk_live_", "glpat-", "xoxb-"], 1), F.substring(dense, 3, 30)),
+        F.concat(F.lit("eyJ"), F.substring(dense, 1, 17), F.lit(".eyJ"), F.substring(dense, 5, 30), F.lit("."), dense),
+    )
+    anywhere = ["AWS ", "my key ", "use ", "and the ", "", "- ", "(", "curl with ", "token ", "then "]
+    addresses = ["postgres://admin:", "mysql://root:", "https://user:", "redis://:", "see ftp://me:", "amqp://app:"]
+    assigned = ['password = "', "password: ", "my password is ", "the token was ", "passwd=", "pwd = '", 'secret: "', "token=", "api_key: ", '"password": "', "DB_PASSWORD="]
+    kind = F.pmod(F.col("id"), F.lit(9))
     return spark.range(rows).select(
-        F.when(kind == 2, some(plain, 7)).when(kind == 3, some(short, 7)).when(kind > 3, some(usual, 7)).otherwise(some(random, 7)).alias("value"),
-        F.when(kind == 0, pick(named, 8)).when(kind == 1, pick(benign, 8)).when(kind > 2, pick(assigned, 8))
+        F.when(kind == 1, some(F.slice(random, 1, 6), 7)).when(kind == 2, some(plain, 7)).when(kind.isin(3, 7), some(short, 7))
+        .when(kind.isin(4, 5, 8), some(usual, 7)).when(kind == 6, some(issued, 7)).otherwise(some(random, 7)).alias("value"),
+        F.when(kind == 0, pick(named, 8)).when(kind == 1, pick(benign, 8)).when(kind.isin(3, 4, 5), pick(assigned, 8))
+        .when(kind == 6, pick(anywhere, 8)).when(kind > 6, pick(addresses, 8))
         .otherwise(pick([*named, *benign, "and the ", "of ", "", "- "], 8)).alias("before"),
-        kind.isin(0, 3).cast("double").alias("secret"),
+        kind.isin(0, 3, 6, 7).cast("double").alias("secret"),
     )
 
 
@@ -169,14 +187,28 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     )
 
 
-def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """The documents with every secret value found in them replaced by ``mark``; all columns and rows stay."""
+def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]", distinctive: int = 16) -> DataFrame:
+    """The documents with every secret found in them replaced by ``mark``; all columns and rows stay.
+
+    A secret is replaced where it was found. One of ``distinctive`` characters
+    or more is replaced wherever else the document repeats it, too; shorter
+    ones could be part of a harmless word there.
+    """
     saved = Scratch(docs.sparkSession, "secrets").save(
-        secrets.where("doc_id is not null").groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)["value"].alias("_secrets")),
-        "values",
+        secrets.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set(F.struct("position", "value")).alias("_secrets")), "values"
     )
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    pieces = F.arrays_zip(F.split("text", FINDING, -1).alias("before"), F.regexp_extract_all("text", F.lit(FINDING), F.lit(0)).alias("found"))
+
+    def cleaned(piece: Column, i: Column) -> Column:
+        secret = F.get(F.filter("_secrets", lambda s: (s["position"] == i) & F.endswith(piece["found"], s["value"])), F.lit(0))["value"]
+        lead = F.substr(piece["found"], F.lit(1), F.length(piece["found"]) - F.length(secret))
+        return F.concat(piece["before"], F.when(secret.isNotNull(), F.concat(lead, F.lit(mark))).otherwise(F.coalesce(piece["found"], F.lit(""))))
+
+    in_place = F.array_join(F.transform(pieces, cleaned), "")
+    long = F.reverse(F.array_sort(F.transform(
+        F.filter("_secrets", lambda s: F.length(s["value"]) >= distinctive), lambda s: F.struct(F.length(s["value"]).alias("n"), s["value"].alias("value"))
+    )))
+    clean = F.aggregate(long, in_place, lambda text, s: F.replace(text, s["value"], F.lit(mark)))
     return (
         join_facts(docs, saved, "doc_id", "left", width="_secrets")
         .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import contamination, language_id, line_rules, mixing, near_duplicates, resampling, secret_scan, url_filter
 from paddock.llm.chat_format import digest_conversations, format_conversations, parse_turns
-from paddock.llm.main_text import extract_main_text
+from paddock.llm.main_text import extract_main_text, read_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, word string"
 
@@ -176,6 +177,27 @@ def test_short_passwords_and_those_with_symbols_are_redacted(spark):
     assert [clean[len(texts) + i] for i in range(len(harmless))] == harmless
 
 
+def test_credentials_in_plain_text_addresses_and_sentences(spark):
+    # Made up: none of these is a real credential.
+    dense = "".join(random.Random(5).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=90))
+    key, token = "AKIA" + dense.upper()[:16], f"eyJ{dense[:20]}.eyJ{dense[20:50]}.{dense[50:]}"
+    forms = [
+        "AWS {} works".format, "then send {} along".format, "postgres://admin:{}@db.example.com/shop".format, "hello, my password is {} by the way".format,
+    ]
+    secret = [key, token, "x9$Kp!2w", "hunter27"]
+    texts = [form(x) for form, x in zip(forms, secret, strict=True)]
+    harmless = ["the secret is out", "https://example.com:8080/a@b", "my password was stolen", "see https://example.com/login?next=home"]
+    # A short value is replaced where it was assigned, not inside another word; a long one everywhere.
+    digest = hashlib.sha1(b"made up").hexdigest()
+    placed = ['pwd="zq7K" and azq7Kb', f'token = "{digest}" in commit {digest}']
+    table = docs(spark, [*texts, *harmless, *placed])
+    clean = [r["text"] for r in secret_scan.redact(table, secret_scan.find_secrets(table)).orderBy("doc_id").collect()]
+    assert clean[:4] == [form("[SECRET]") for form in forms]
+    assert clean[4:8] == harmless
+    assert clean[8:] == ['pwd="[SECRET]" and azq7Kb', 'token = "[SECRET]" in commit [SECRET]']
+    assert secret_scan.redact(table.where("doc_id < 0"), secret_scan.find_secrets(table.where("doc_id < 0"))).count() == 0
+
+
 def test_rates_meet_targets_without_losing_text(spark):
     texts = [" ".join(made_up(40, i, "abcdef" if i % 4 else "uvwxyz")) for i in range(120)]
     table = docs(spark, [*texts, None], lang=[*["big" if i % 4 else "small" for i in range(120)], None])
@@ -197,6 +219,25 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {1: "Fish & chips\nOne bold word.\nTwo", 2: "", 3: "cut off &am"}
 
 
+def test_stray_quotation_marks_telling_class_names_and_deep_nesting(spark):
+    text = " ".join(made_up(60, 3))
+    deep = "<div>" * 20_000 + "<i>" * 20_000 + "</b></section>" * 20_000 + f"<p>{text}</p>" + "</div>" * 20_000
+    share = "<div class='share'><a href='/x'>Share this</a></div>"
+    pages = [
+        f"<article><p><a href=\"x\"\">one</a> {text}</p><p title=don't>{text}</p></article>",
+        f"<article><div class='entry-content share'><p>{text}</p>{share}</div></article>",
+        f"<article>{deep}</article>",
+        f"<article><p>{text}</p><p><a href='/'><b><i><u><s><em>{text}</em></s></u></i></b></a></p></article>",
+    ]
+    table = spark.createDataFrame([(i, "u", h) for i, h in enumerate([*pages, pages[1]])], "page_id long, url string, html string")
+    start = time.monotonic()
+    got = [r["text"] for r in extract_main_text(table).orderBy("page_id").collect()]
+    assert time.monotonic() - start < 60
+    assert got[0] == f"one {text}\n{text}" and got[1] == got[4] == text and got[2] == text and got[3].startswith(text)
+    assert read_blocks(pages[3])[1].linked == 60
+    assert extract_main_text(table.where("page_id < 0")).count() == 0
+
+
 def test_an_article_inside_a_form_or_named_wrapper_is_kept(spark):
     text, comments = " ".join(made_up(40, 1)), " ".join(made_up(90, 2))
     inner = f"<nav><a href='/'>Home</a></nav><article><p>{text}</p><div class='comments'><p>{comments}</p></div></article>"
