@@ -44,6 +44,8 @@ from paddock.plans.graphs import connected_components
 BLOCK_SHINGLES = 400_000
 #: Documents in a block of a group whose sketches are compared.
 BLOCK_SKETCHES = 4_096
+#: Documents whose signatures a task holds at a time.
+SIGNED_AT_ONCE = 500
 #: Least bits of a parity sketch; larger sets get the next power of two above their size.
 SKETCH_BITS = 1_024
 
@@ -156,7 +158,7 @@ def _sign(percent: int, words: int):
     """Task function: each document's segment signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SIGNED_AT_ONCE) for b in batches for i in range(0, b.num_rows, SIGNED_AT_ONCE)):
             plans, made = [], []
             for row, found in enumerate(shingle_sets(batch.column(1), words)):
                 for band in _bands(len(found), percent):

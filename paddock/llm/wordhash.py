@@ -1,8 +1,8 @@
 """64-bit hashes of the words and shingles of whole Arrow text columns.
 
 A word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
-Texts are read straight from the column's UTF-8 buffer in chunks of a few
-megabytes, so memory stays bounded however many texts a batch holds; one very
+Texts are read straight from the column's UTF-8 buffer in chunks of a
+megabyte, so memory stays bounded however many texts a batch holds; one very
 long text is a chunk of its own.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
