@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from paddock.operators.current import dedupe_results
 from paddock.operators.partitions import initial_race_table, replace_race_partitions
 from paddock.operators.upsert import bucket_column, merge_into_path
-from paddock.plans import approx, catalog, change_log, effects, graphs, laps, marts, quality, racecraft, refresh, reports, roundtrip, snapshots
+from paddock.plans import (
+    approx, catalog, change_log, drift, effects, fates, graphs, laps, marts, mirror, quality, racecraft, refresh, reports, roundtrip, snapshots,
+)
 from paddock.plans.ingest import load_delivery
 from paddock.plans.load_log import record_outcomes
 from paddock.plans.processed import dimensions, fact_final
@@ -534,3 +536,34 @@ def layer_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     refresh.replay_deliveries(spark, archive, lake_root)
     catalog.name_layers(spark, refresh.committed_lake(spark, lake_root), archive)
     return catalog.layer_data_dictionary(spark)
+
+
+def close_battles(spark: SparkSession, root: str) -> DataFrame:
+    """Two cars running within a second for laps on end, and who came out ahead."""
+    return laps.close_battles(_archive(spark, root).lap_times)
+
+
+# Watching the loads ----------------------------------------------------------------
+
+
+def mirror_processed_facts(spark: SparkSession, root: str) -> DataFrame:
+    """A second copy of the processed facts, and the races in which each delivery changed it."""
+    return mirror.mirror_processed_facts(_archive(spark, root), _lake(spark, "mirror"))
+
+
+def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each delivery's values depart from everything delivered before.
+
+    The stored profile is built up to the newest delivery first, which is then
+    added without reading the earlier ones again.
+    """
+    archive, path = _archive(spark, root), f"{new_run_folder(spark, 'drift')}/profiles"
+    earlier = archive.delivery_dates().where(F.col("file_date") < _latest_delivery(archive)).agg(F.max("file_date")).first()[0]
+    if earlier is not None:
+        drift.add_profiles(spark, archive, path, until=earlier)
+    return drift.delivery_drift(drift.add_profiles(spark, archive, path))
+
+
+def results_row_fates(spark: SparkSession, root: str) -> DataFrame:
+    """At which stage of the load each delivered results row was lost or replaced, or that reports show it."""
+    return fates.results_row_fates(_archive(spark, root))

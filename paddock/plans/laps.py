@@ -159,6 +159,23 @@ FROM g
 """
 
 
+# Reference SQL for battles of at least three laps within a second.
+CLOSE_BATTLES_SQL = f"""
+WITH cur AS ({CURRENT_LAPS_SQL}),
+e AS (SELECT raceId, driverId, lap, position,
+             sum(coalesce(milliseconds, 0)) OVER (PARTITION BY raceId, driverId ORDER BY lap) AS elapsed_ms
+      FROM cur),
+duels AS (SELECT a.raceId, least(a.driverId, b.driverId) AS driver_a, greatest(a.driverId, b.driverId) AS driver_b, a.lap, a.driverId AS ahead
+          FROM e a JOIN e b ON a.raceId = b.raceId AND a.lap = b.lap AND b.position = a.position + 1
+          WHERE abs(a.elapsed_ms - b.elapsed_ms) <= 1000),
+runs AS (SELECT *, lap - row_number() OVER pair AS run, lag(ahead) OVER pair AS before, lag(lap) OVER pair AS lap_before
+         FROM duels WINDOW pair AS (PARTITION BY raceId, driver_a, driver_b ORDER BY lap))
+SELECT raceId, driver_a, driver_b, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) FILTER (WHERE lap_before = lap - 1 AND before <> ahead) AS swaps, arg_max(ahead, lap) AS winner_id
+FROM runs GROUP BY raceId, driver_a, driver_b, run HAVING count(*) >= 3
+"""
+
+
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every current lap equal to its race's fastest lap."""
     laps = current_laps(lap_times, "time").where(F.col("milliseconds").isNotNull())
@@ -381,3 +398,29 @@ def all_time_drives(lap_times: DataFrame) -> DataFrame:
     )
     share = F.col("drive_rank") / F.lit(drives.count())
     return global_rank(drives, "pace", "drive_rank").select(*CAR, "laps", "pace", "drive_rank", share.alias("top_share"))
+
+
+def close_battles(lap_times: DataFrame, max_gap_ms: int = 1000, min_laps: int = 3) -> DataFrame:
+    """Two cars in adjacent positions within ``max_gap_ms`` for at least ``min_laps`` laps on end."""
+    laps = current_laps(lap_times, "position").select(
+        "raceId", "driverId", "lap", "position", F.coalesce("milliseconds", F.lit(0)).cast("long").alias("ms")
+    )
+    running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    elapsed = laps.withColumn("elapsed_ms", F.sum("ms").over(running)).where(F.col("position").isNotNull()).drop("ms")
+    # The car behind looks up the position right before its own: an equality join, not all pairs of a lap.
+    behind = elapsed.select(
+        "raceId", "lap", (F.col("position") - 1).alias("position"), F.col("driverId").alias("behind"), F.col("elapsed_ms").alias("behind_ms")
+    )
+    duels = elapsed.join(behind, ["raceId", "lap", "position"]).where(F.abs(F.col("elapsed_ms") - F.col("behind_ms")) <= max_gap_ms)
+    pair = ["raceId", "driver_a", "driver_b"]
+    duels = duels.select(
+        "raceId", F.least("driverId", "behind").alias("driver_a"), F.greatest("driverId", "behind").alias("driver_b"), "lap", F.col("driverId").alias("ahead")
+    )
+    in_order = Window.partitionBy(*pair).orderBy("lap")
+    swapped = (F.lag("lap").over(in_order) == F.col("lap") - 1) & (F.lag("ahead").over(in_order) != F.col("ahead"))
+    runs = duels.select("*", (F.col("lap") - F.row_number().over(in_order)).alias("_run"), swapped.alias("_swapped"))
+    battles = runs.groupBy(*pair, "_run").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count_if("_swapped").alias("swaps"), F.max_by("ahead", "lap").alias("winner_id"),
+        F.count(F.lit(1)).alias("_laps"),
+    )
+    return battles.where(F.col("_laps") >= min_laps).drop("_run", "_laps")
