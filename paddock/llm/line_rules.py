@@ -82,7 +82,8 @@ def without_lines(text: Column, hashes: Column) -> Column:
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", min_docs: int = 10, max_share: float = 0.01, max_docs: int = 100, least_left: float = 0.2
+    docs: DataFrame, host: str = "source", min_docs: int = 10, max_share: float = 0.01, max_docs: int = 100, least_left: float = 0.2,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Base measures, verdict and cleaned text of every document.
 
@@ -93,10 +94,12 @@ def judge_documents(
     documents of the host, however large the host is, or in at least
     ``min_docs`` that are more than ``max_share`` of the host's documents.
     Documents are told apart by ``doc_id``, so exact copies count each.
-    ``text`` comes back without the boilerplate, save in the document with the
-    smallest id that holds it; the measures are those of the whole text.
-    Documents with less than ``least_left`` of their words left are rejected. Null and empty texts have no words and fail the base rules;
-    repeated rows get the same verdict each; an empty table gives no rows.
+    ``text`` comes back without the boilerplate; the measures are those of the
+    whole text. With ``keep_first``, the document with the smallest id that
+    holds a line keeps it, so that its content stays once in the corpus.
+    Documents with less than ``least_left`` of their words left are rejected.
+    Null and empty texts have no words and fail the base rules; repeated rows
+    get the same verdict each; an empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "line-rules")
     texts = docs.select(
@@ -114,8 +117,9 @@ def judge_documents(
         .select("host", "line", "first_id"),
         "frequent",
     )
+    found = join_facts(lines, frequent, ["host", "line"], "inner")
     removed = scratch.save(
-        join_facts(lines, frequent, ["host", "line"], "inner").where("doc_id != first_id")
+        (found.where("doc_id != first_id") if keep_first else found)
         .groupBy("doc_id", "host").agg(F.collect_set("line").alias("removed")),
         "removed",
     )
