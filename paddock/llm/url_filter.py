@@ -31,15 +31,35 @@ ORDINARY = (
     "running-club public-radio chesscorner bike-tours"
 ).split()
 TOP = (".com", ".org", ".net")
+
+#: Paths that both kinds of site have, and hosts that both kinds of page are found on.
 WAYS = ("/", "/en/1234", "/article/some-story.html")
+HOSTS = ("pages.example", "www.mysite", "server12", "files.host", "home.web", "m.portal")
+#: Paths of unwanted and of ordinary pages, all made up.
+UNWANTED_PATHS = (
+    "/casino/free-spins /win/jackpot-bonus.html /poker/online-betting /slots/play-now /pills/cheap-discount /viagra/order-online "
+    "/xxx/videos /porn/free-movies /adult/hot-chat /ads/click-banner /track/popup-ads /loans/payday-cash-now /warez/crack-download /seo/buy-links"
+).split()
+ORDINARY_PATHS = (
+    "/library/opening-hours /news/local-weather.html /garden/planting-guide /science/open-data /school/lessons /museum/history-tour "
+    "/health/advice /recipes/bread-at-home /music/concert-review /books/reading-list /photos/archive /docs/user-manual /sports/running-club /about/contact"
+).split()
 
 
 def labelled_urls() -> list[tuple[str, str, int]]:
-    """(host, path, whether to block): each site under all top domains, so that these tell nothing by themselves."""
-    return [
-        (("", "www.", "m.", "blog.")[(i + k) % 4] + name + top, WAYS[(i + k) % 3], block)
-        for block, names in ((1, UNWANTED), (0, ORDINARY)) for i, name in enumerate(names) for k, top in enumerate(TOP)
-    ]
+    """(host, path, whether to block).
+
+    Each site stands under all top domains with the common paths, and each
+    telling path on the common hosts, so that only names and telling paths
+    differ between the two kinds.
+    """
+    rows = []
+    for block, names, paths in ((1, UNWANTED, UNWANTED_PATHS), (0, ORDINARY, ORDINARY_PATHS)):
+        for i, name in enumerate(names):
+            rows += [(("", "www.", "m.", "blog.")[(i + k) % 4] + name + top, WAYS[(i + k) % 3], block) for k, top in enumerate(TOP)]
+        for i, path in enumerate(paths):
+            rows += [(HOSTS[(i + k) % len(HOSTS)] + top, path, block) for k, top in enumerate(TOP)]
+    return rows
 
 
 def _grams(urls: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -118,7 +138,7 @@ def judge_urls(
     without one the classifier blocks from a score of ``block_from``, above one
     half because a page blocked by mistake is lost. A null or
     malformed address has an empty host and path and is allowed; repeated rows
-    come back as often as they came.
+    come back as often as they came; an empty table gives no rows.
     """
     host, path = split_url(F.col("url"))
     split = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))

@@ -106,30 +106,41 @@ def test_languages_of_held_out_texts(spark):
     assert [got[i] for i in range(100, 150)] == langs[100:] and got[150] == got[151] == "und"
 
 
-def test_line_rules_remove_boilerplate_but_keep_its_first_document(spark):
+@pytest.mark.parametrize("keep_first,first", [(True, [0]), (False, [])])
+def test_line_rules_remove_boilerplate_and_can_keep_its_first_document(spark, keep_first, first):
     shared = " ".join(made_up(60, 1))
     texts = [f"{shared}\nnote {made_up(1, i)[0]}" for i in range(100, 130)] + [" ".join(made_up(90, i)) for i in range(60)]
     texts += ["again and again " * 30, None, "short"]
-    got = {r["doc_id"]: r for r in line_rules.judge_documents(docs(spark, texts)).collect()}
-    assert [i for i in range(30) if got[i]["kept"]] == [0] and all(got[i]["kept"] for i in range(30, 90))
+    got = {r["doc_id"]: r for r in line_rules.judge_documents(docs(spark, texts), keep_first=keep_first).collect()}
+    assert [i for i in range(30) if got[i]["kept"]] == first and all(got[i]["kept"] for i in range(30, 90))
     assert got[90]["n_repeat_words"] == 90 and got[90]["base_failed"] and got[91]["n_words"] == 0 and got[92]["base_failed"]
 
 
 def test_lines_of_many_documents_are_boilerplate_in_a_host_of_any_size(spark):
     shared, copied = " ".join(made_up(60, 1)), " ".join(made_up(60, 2))
     texts = [f"{shared}\nnote {i}" for i in range(100)] + [f"text {i}" for i in range(12000)]
-    got = line_rules.judge_documents(docs(spark, texts)).where("kept").collect()
+    got = line_rules.judge_documents(docs(spark, texts), keep_first=True).where("kept").collect()
     assert [r["doc_id"] for r in got] == [0]
-    copies = line_rules.judge_documents(docs(spark, [copied] * 12)).where("kept").collect()
+    copies = line_rules.judge_documents(docs(spark, [copied] * 12), keep_first=True).where("kept").collect()
     assert [r["doc_id"] for r in copies] == [0]
+    assert line_rules.judge_documents(docs(spark, texts)).where("kept").isEmpty()
+
+
+def test_line_rules_of_repeated_rows_and_no_rows(spark):
+    texts = docs(spark, [" ".join(made_up(70, 3)), None])
+    once = sorted(map(tuple, line_rules.judge_documents(texts).collect()))
+    twice = sorted(map(tuple, line_rules.judge_documents(texts.union(texts)).collect()))
+    assert twice == sorted(once * 2) and line_rules.judge_documents(texts.limit(0)).isEmpty()
 
 
 def test_boilerplate_lines_are_removed_from_the_text(spark):
     own = [" ".join(made_up(60, i)) for i in range(20)]
     texts = [f"{x}\n\n Page {i + 10} of our site \n{x[::-1]}\nPAGE {i + 10} of our site" for i, x in enumerate(own)]
     got = {r["doc_id"]: r for r in line_rules.judge_documents(docs(spark, [*texts, None])).collect()}
-    assert got[0]["text"] == texts[0] and got[0]["n_boilerplate_words"] == 0 and got[20]["text"] == ""
-    assert all(got[i]["text"] == f"{own[i]}\n\n{own[i][::-1]}" and got[i]["n_boilerplate_words"] == 10 and got[i]["kept"] for i in range(1, 20))
+    assert got[20]["text"] == ""
+    assert all(got[i]["text"] == f"{own[i]}\n\n{own[i][::-1]}" and got[i]["n_boilerplate_words"] == 10 and got[i]["kept"] for i in range(20))
+    first = line_rules.judge_documents(docs(spark, texts), keep_first=True).where("doc_id = 0").first()
+    assert first["text"] == texts[0] and first["n_boilerplate_words"] == 0
 
 
 def test_chat_round_trip(spark):
@@ -268,3 +279,12 @@ def test_url_rules_and_classifier(spark):
     assert got[0] == ("a.example.com", "/en/1", "example.com/en/", "block") and got[1][2:] == ("www.example.com/en/", "allow")
     assert got[2][:3] == ("example.com", "", None) and got[3][2:] == ("net/es/", "block") and got[4] == got[5] == ("", "", None, "allow")
     assert got[6][3] == "block" and got[7][3] == "allow"
+
+
+def test_paths_tell_unwanted_pages_on_hosts_that_say_nothing(spark):
+    # Hosts and paths made up for this test; none is in the labelled table.
+    paths = {"/casino/win-jackpot-now": "block", "/free-poker-slots/bonus": "block", "/library/history-lessons": "allow", "/en/77": "allow", "": "allow"}
+    pages = spark.createDataFrame([(i, f"http://qwerty{i}.org{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    got = url_filter.judge_urls(pages, {}).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == list(paths.values())
+    assert url_filter.judge_urls(pages.limit(0), {}).isEmpty()
