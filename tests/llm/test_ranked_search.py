@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from paddock.llm import ranked_search
@@ -62,3 +63,14 @@ def test_empty_tables(spark):
     assert search(build_index(docs.where("doc_id = 0")), items).count() == 0
     assert search(build_index(docs), items.where("item_id = 0")).count() == 0
     assert [tuple(r) for r in search(build_index(docs), items).collect()] == by_hand([(1, "the text")], [(1, "the")], 20)
+
+
+def test_pieces_are_small_and_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "PIECE_TERMS", 300)
+    docs = list(enumerate(["one two three"] * 1000 + ["the quick one"]))
+    index = build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    assert [len(r["docs"]) for r in index.pieces.collect()].count(100) == 10
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.pieces.inputFiles()]
+    assert {f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)} == {1}
+    items = [(1, "the one")]
+    assert [tuple(r) for r in search(index, spark.createDataFrame(items, "item_id long, text string")).collect()] == by_hand(docs, items, 20)
