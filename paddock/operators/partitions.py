@@ -10,12 +10,20 @@ bucket folders. Untouched buckets keep their files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators.upsert import bucket_column, partition_filter, path_exists, touched_values, write_partitions
 
 BUCKET = "race_bucket"
 
 
+def latest_race_rows(deliveries: DataFrame, race_col: str = "raceId", order: str = "file_date") -> DataFrame:
+    """What several deliveries leave if each replaces the races it carries: every race as its latest one has it."""
+    latest = deliveries.groupBy(F.col(race_col).alias("_race")).agg(F.max(order).alias("_latest"))
+    same = F.col(race_col).eqNullSafe(F.col("_race")) & (F.col(order) == F.col("_latest"))
+    return deliveries.join(latest, same, "left_semi")
+
+
 def replace_race_partitions(
     spark: SparkSession, path: str, delivery: DataFrame, race_col: str = "raceId", width: int = 1
 ) -> None:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from paddock.operators.partitions import initial_race_table, replace_race_partitions
+from paddock.operators.partitions import initial_race_table, latest_race_rows, replace_race_partitions
 from paddock.operators.upsert import merge_selected
 
 STOPS = "raceId bigint, driverId bigint, stop string, milliseconds int, file_date string"
@@ -48,3 +48,14 @@ def test_selective_upsert_keeps_created_and_stamps_updates(spark):
     assert second[1]["created_date"].strftime("%Y-%m-%d") == "2021-03-21"
     assert second[1]["updated_date"].strftime("%Y-%m-%d") == "2021-03-28"
     assert second[2]["updated_date"] is None
+
+
+def test_deliveries_applied_at_once_leave_each_race_as_its_latest_has_it(spark, scratch):
+    # Made-up rows: a race sent twice, a repeated row, and rows without a race.
+    sent = [(1, 10, "d1"), (1, 11, "d1"), (2, 20, "d1"), (2, 20, "d1"), (None, 30, "d1"), (1, 12, "d2"), (None, 31, "d3"), (3, 40, "d3")]
+    rows = spark.createDataFrame(sent, "raceId long, driverId long, file_date string")
+    for d in ("d1", "d2", "d3"):
+        replace_race_partitions(spark, f"{scratch}/each", rows.where(rows.file_date == d), width=2)
+    replace_race_partitions(spark, f"{scratch}/once", latest_race_rows(rows), width=2)
+    each, once = (spark.read.parquet(f"{scratch}/{t}").select(*rows.columns) for t in ("each", "once"))
+    assert once.exceptAll(each).count() == 0 and each.exceptAll(once).count() == 0 and once.count() == 5
