@@ -247,7 +247,7 @@ def first_arrival_handler(out: str, keys: list[str], choose: list, keep: Callabl
                 seen_keys = seen.select(*keys).distinct()
                 cond = reduce(lambda a, b: a & b, [first[k].eqNullSafe(seen_keys[k]) for k in keys])
                 fresh = first.join(seen_keys, cond, "left_anti")
-            fresh.write.mode("append").partitionBy(BUCKET).parquet(f"{out}/first")
+            write_partitions(fresh, f"{out}/first", BUCKET, mode="append")
         finally:
             first.unpersist()
 

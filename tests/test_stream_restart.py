@@ -40,3 +40,13 @@ def test_corrections_applied_twice_are_reported_once(spark, small, scratch, monk
     handler(batch, 0)
     found = spark.read.parquet(f"{scratch}/corrections").select("old_position", "new_position").collect()
     assert sorted(map(tuple, found)) == [(1, 2), (2, 3)]
+
+
+def test_first_arrivals_are_stored_in_one_file_for_each_range_of_races(spark, scratch):
+    # Made-up laps of 200 races, dealt over many tasks.
+    laps = spark.range(2000).selectExpr(
+        "id % 200 as raceId", "id as driverId", "1 as lap", "1 as position", "'1:30.0' as time", "90000 as milliseconds", "'2030-01-01' as file_date"
+    )
+    live.lap_dedupe_handler(scratch)(laps.repartition(8), 0)
+    stored = spark.read.parquet(f"{scratch}/first")
+    assert stored.count() == 2000 and len(stored.inputFiles()) == 200 // live.STATE_WIDTH
