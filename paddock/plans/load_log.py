@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.replay import failing_deliveries
+from paddock.operators.replay import failing_deliveries, shared_keys
 from paddock.operators.upsert import path_exists
 from paddock.plans.processed import prepared_deliveries
+from paddock.session import save_rows
 from paddock.sources.feeds import FEEDS
 from paddock.sources.tables import FeedArchive
 
@@ -24,25 +25,28 @@ def feed_outcomes(archive: FeedArchive, feed: str) -> DataFrame:
     """
     raw, keys = archive.table(feed), list(FEEDS[feed].keys)
     rows = prepared_deliveries(FEEDS[feed], raw).select(*keys, "file_date")
-    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    refused = F.col("file_date").isin(failing_deliveries(rows, keys, "file_date"))
-    carried = rows.where(keyed).groupBy(*keys, "file_date").agg(F.count(F.lit(1)).alias("n"))
-    stored = carried.where(~refused).groupBy(*keys).agg(F.min("file_date").alias("first"), F.min_by("n", "file_date").alias("copies"))
+    if feed == "results":
+        rows = save_rows(rows, "prepared")  # several counts read what removing repeated drivers leaves
+    shared = shared_keys(rows, keys, "file_date")
+    refused = F.col("file_date").isin(failing_deliveries(rows, keys, "file_date", shared))
+    stored = shared.where(~refused).groupBy(*keys).agg(F.min("file_date").alias("first"), F.min_by("_n", "file_date").alias("copies"))
     conflicts = (
-        carried.where(refused & (F.col("n") >= 2)).join(stored, keys).where("first < file_date")
+        shared.where(refused & (F.col("_n") >= 2)).join(stored, keys).where("first < file_date")
         .groupBy("file_date").agg(F.count(F.lit(1)).alias("conflicting_keys"))
     )
-    new_keys = stored.groupBy(F.col("first").alias("file_date")).agg(F.sum("copies").alias("new_rows"))
-    unkeyed = rows.where(~keyed & ~refused).groupBy("file_date").agg(F.count(F.lit(1)).alias("unkeyed"))
+    # Rows that share their key with no other are all stored; of a shared key, those of its first delivery.
+    offered = rows.where(~refused).groupBy("file_date").agg(F.count(F.lit(1)).alias("offered"))
+    sharing = shared.groupBy("file_date").agg(F.sum("_n").alias("sharing"))
+    first_copies = stored.groupBy(F.col("first").alias("file_date")).agg(F.sum("copies").alias("first_copies"))
     outcome = raw.groupBy("file_date").agg(F.count(F.lit(1)).alias("rows_received"))
-    for facts in (conflicts, new_keys, unkeyed):
+    for facts in (conflicts, offered, sharing.where(~refused), first_copies):
         outcome = outcome.join(facts, "file_date", "left")
     count = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long"))
     so_far = Window.partitionBy("feed").orderBy("file_date")  # one row per delivery
     return outcome.withColumn("feed", F.lit(feed)).select(
         "feed", "file_date", "rows_received", count("conflicting_keys").alias("conflicting_keys"),
         F.when(count("conflicting_keys") > 0, "refused").otherwise("loaded").alias("status"),
-        F.sum(count("new_rows") + count("unkeyed")).over(so_far).alias("rows_stored"),
+        F.sum(count("offered") - count("sharing") + count("first_copies")).over(so_far).alias("rows_stored"),
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paddock.operators.replay import repeated_keys, upsert_history
+from paddock.operators.replay import repeated_keys, shared_keys, upsert_history
 from paddock.operators.upsert import MergeConflict, merge_rows
 
 SCHEMA = "k int, v int, file_date string"
@@ -75,3 +75,9 @@ def test_only_keys_that_may_be_repeated_are_counted_by_delivery(spark):
     assert sorted(map(tuple, repeated_keys(rows, ["id"], "file_date").collect())) == [(4, "d1", 2), (4, "d2", 1)]
     copies = {(r["id"], r["file_date"]): r["_copies"] for r in upsert_history(rows.where("id is not null"), ["id"]).collect()}
     assert copies == {(1, "d1"): 1, (2, "d1"): 1, (2, "d2"): 1, (3, "d1"): 2, (4, "d1"): 2, (4, "d2"): 2}
+
+
+def test_only_keys_in_several_rows_are_stored_for_later_counts(spark):
+    sent = [(1, "d1"), (2, "d1"), (2, "d2"), (3, "d1"), (3, "d1"), (None, "d1"), (None, "d2")]
+    rows = spark.createDataFrame(sent, "id long, file_date string")
+    assert sorted(map(tuple, shared_keys(rows, ["id"], "file_date").collect())) == [(2, "d1", 1), (2, "d2", 1), (3, "d1", 2)]
