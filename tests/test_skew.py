@@ -39,3 +39,8 @@ def test_upsert_history_keeps_every_copy_of_a_hot_key(spark):
     assert [(r["milliseconds"], r["file_date"], r["count"]) for r in rows] == [(89000, "2021-03-28", 3000)]
     plan = final._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_the_chosen_row_carries_its_key_once(spark):
+    plan = current_laps(hot_laps(spark, 10))._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by(struct(position" in plan
