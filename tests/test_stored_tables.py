@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from paddock.operators.upsert import path_exists
 from paddock.plans import refresh, reports
 from paddock.sources.feeds import DIMENSION_FEEDS, FACT_FEEDS
-from paddock.sources.lake import Lake
+from paddock.sources.lake import Lake, race_width
 from paddock.sources.tables import FeedArchive
 
 SCORED = "race_year int, race_id bigint, driver_name string, calculated_points int"
@@ -39,3 +39,10 @@ def test_replay_goes_on_after_a_feed_without_rows(spark, small, scratch):
         refresh.replay_deliveries(spark, archive, root, until=until, presentation=False)
     lake = refresh.committed_lake(spark, root)
     assert path_exists(spark, lake.path("processed", "qualifying")) and lake.read(spark, "processed", "qualifying").count() > 0
+
+
+def test_large_archives_get_wider_race_buckets_and_keep_them(spark, scratch):
+    assert (race_width(spark.range(3200)), race_width(spark.range(32000))) == (100, 320)
+    state = spark.createDataFrame([("2021-03-21", "v-1", 320)], refresh.STATE_SCHEMA)
+    state.write.parquet(f"{scratch}/run_state")
+    assert refresh.committed_lake(spark, scratch) == Lake(f"{scratch}/v-1", 320)
