@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from paddock.operators import shaping
 from paddock.operators.current import current_laps
 from paddock.operators.replay import final_state, strip_history, upsert_history
 
@@ -44,3 +45,12 @@ def test_upsert_history_keeps_every_copy_of_a_hot_key(spark):
 def test_the_chosen_row_carries_its_key_once(spark):
     plan = current_laps(hot_laps(spark, 10))._jdf.queryExecution().optimizedPlan().toString()
     assert "min_by(struct(position" in plan
+
+
+def test_only_repeated_results_are_sorted_to_choose_one(spark):
+    rows = [(3, 1, None, 5), (2, 1, None, 6), (4, 1, 7, 1), (9, None, 7, 1), (8, None, 7, 2)]
+    results = spark.createDataFrame(rows, "resultId long, raceId long, driverId long, positionOrder int").withColumn("file_date", F.lit("2021-03-21"))
+    kept = shaping.dedupe_results_in_delivery(results)
+    assert {r["resultId"] for r in kept.collect()} == {2, 4, 8} and kept.columns == results.columns
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
