@@ -54,3 +54,8 @@ def test_only_repeated_results_are_sorted_to_choose_one(spark):
     assert {r["resultId"] for r in kept.collect()} == {2, 4, 8} and kept.columns == results.columns
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_groupings_get_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1000)
+    assert shaping.deal_by(spark.range(2500), ["id"]).rdd.getNumPartitions() == 3
