@@ -30,11 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.current import current_laps
 from paddock.operators.partitions import BUCKET
+from paddock.operators.shaping import deal_by
 from paddock.operators.upsert import bucket_column, merge_into_path, partition_filter, path_exists, touched_values, write_partitions
 from paddock.plans.processed import prepared_deliveries
 from paddock.sources.feeds import RESULTS
 
-# Races per state-table partition.
+# Races per state-table partition, unless a job is started with another width; a job keeps its width for good.
 STATE_WIDTH = 25
 
 
@@ -82,7 +83,10 @@ def _deliveries(batch: DataFrame) -> list[str]:
 
 
 def _per_batch(out: str, apply: Callable[[SparkSession, DataFrame, list[str]], None]):
-    """A foreachBatch handler that applies the batch's not-yet-applied deliveries, then logs them."""
+    """A foreachBatch handler that applies the batch's not-yet-applied deliveries, then logs them.
+
+    The rows are dealt out by race first: a large delivery that lies in a few files would else stay in as few tasks.
+    """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,7 +94,7 @@ def _per_batch(out: str, apply: Callable[[SparkSession, DataFrame, list[str]], N
         dates = [d for d in _deliveries(batch) if d not in done]
         if not dates:
             return
-        fresh = batch.where(F.col("file_date").isin(dates)).persist()
+        fresh = deal_by(batch.where(F.col("file_date").isin(dates)), ["raceId"]).persist()
         try:
             apply(spark, fresh, dates)
         finally:
@@ -109,13 +113,13 @@ def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets:
 # Results ---------------------------------------------------------------------------
 
 
-def results_upsert_handler(out: str, clock=None, standings: bool = False):
+def results_upsert_handler(out: str, clock=None, standings: bool = False, width: int = STATE_WIDTH):
     """Upsert each results delivery into ``out/results``; optionally refresh standings by driver id."""
 
     def apply(spark: SparkSession, deliveries: DataFrame, dates: list[str]) -> None:
         rows = prepared_deliveries(RESULTS, deliveries, clock=clock)
         merge_into_path(
-            spark, f"{out}/results", rows, RESULTS.keys, BUCKET, bucket_column("race_id", STATE_WIDTH),
+            spark, f"{out}/results", rows, RESULTS.keys, BUCKET, bucket_column("race_id", width),
             fail_on_conflict=False, repeatable=True,
         )
         if standings:
@@ -151,7 +155,7 @@ def store_race_seasons(races: DataFrame, out: str) -> None:
     races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year")).write.mode("overwrite").parquet(f"{out}/races")
 
 
-def result_corrections_handler(out: str):
+def result_corrections_handler(out: str, width: int = STATE_WIDTH):
     """Emit old and new values whenever a result id is re-delivered with another position or points."""
     key = ["resultId", "raceId"]
     state_schema = T.StructType(
@@ -173,7 +177,7 @@ def result_corrections_handler(out: str):
             .withColumn("_rn", F.row_number().over(by_delivery))
             .where(F.col("_rn") == 1)
             .select(*key, "position", "points", "file_date")
-            .withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH))
+            .withColumn(BUCKET, bucket_column("raceId", width))
             .persist()
         )
         try:
@@ -209,7 +213,7 @@ def result_corrections_handler(out: str):
                 changed = changed.join(written, [*key, "new_file_date"], "left_anti").select(*changed.columns)
             changed.write.mode("append").parquet(f"{out}/corrections")
             merge_into_path(
-                spark, f"{out}/last_version", versions.drop(BUCKET), key, BUCKET, bucket_column("raceId", STATE_WIDTH)
+                spark, f"{out}/last_version", versions.drop(BUCKET), key, BUCKET, bucket_column("raceId", width)
             )
         finally:
             versions.unpersist()
@@ -220,7 +224,9 @@ def result_corrections_handler(out: str):
 # First arrivals -----------------------------------------------------------------------
 
 
-def first_arrival_handler(out: str, keys: list[str], choose: list, keep: Callable[[DataFrame], DataFrame] | None = None):
+def first_arrival_handler(
+    out: str, keys: list[str], choose: list, keep: Callable[[DataFrame], DataFrame] | None = None, width: int = STATE_WIDTH
+):
     """Append each key's first arrival to ``out/first``; the stored rows are the set of keys seen.
 
     Within a delivery the copy is chosen by ``choose``; keys compare NULL-safely.
@@ -234,7 +240,7 @@ def first_arrival_handler(out: str, keys: list[str], choose: list, keep: Callabl
             )
             .where(F.col("_rn") == 1)
             .drop("_rn")
-            .withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH))
+            .withColumn(BUCKET, bucket_column("raceId", width))
             .persist()
         )
         try:
@@ -254,15 +260,16 @@ def first_arrival_handler(out: str, keys: list[str], choose: list, keep: Callabl
     return _per_batch(out, apply)
 
 
-def lap_dedupe_handler(out: str):
+def lap_dedupe_handler(out: str, width: int = STATE_WIDTH):
     return first_arrival_handler(
         out,
         ["raceId", "driverId", "lap"],
         [F.col("milliseconds").asc_nulls_last(), F.col("position").asc_nulls_last()],
+        width=width,
     )
 
 
-def long_pit_stop_handler(out: str, threshold_ms: int = 60000):
+def long_pit_stop_handler(out: str, threshold_ms: int = 60000, width: int = STATE_WIDTH):
     return first_arrival_handler(
         out,
         ["raceId", "driverId", "stop"],
@@ -270,13 +277,14 @@ def long_pit_stop_handler(out: str, threshold_ms: int = 60000):
         keep=lambda df: df.where(F.col("milliseconds") >= threshold_ms).select(
             "raceId", "driverId", "stop", "lap", "duration", "milliseconds", "file_date"
         ),
+        width=width,
     )
 
 
 # Live running order ---------------------------------------------------------------------
 
 
-def race_order_handler(out: str):
+def race_order_handler(out: str, width: int = STATE_WIDTH):
     """Keep current laps per key and the running order of every race the stream touched."""
     lap_schema = T.StructType(
         [
@@ -291,7 +299,7 @@ def race_order_handler(out: str):
     )
 
     def apply(spark: SparkSession, deliveries: DataFrame, dates: list[str]) -> None:
-        incoming = deliveries.select(*lap_schema.fieldNames()).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH)).persist()
+        incoming = deliveries.select(*lap_schema.fieldNames()).withColumn(BUCKET, bucket_column("raceId", width)).persist()
         try:
             buckets, has_null = touched_values(incoming, BUCKET)
             if not buckets and not has_null:
@@ -300,12 +308,12 @@ def race_order_handler(out: str):
             rows = incoming.drop(BUCKET)
             if stored is not None:
                 rows = stored.unionByName(rows)
-            current = current_laps(rows).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH))
+            current = current_laps(rows).withColumn(BUCKET, bucket_column("raceId", width))
             write_partitions(current, f"{out}/current_laps", BUCKET)
             # The order is rebuilt from the laps just stored, so it reads the new files.
             fresh = _read_buckets(spark, f"{out}/current_laps", T.StructType(lap_schema.fields), buckets, has_null)
             write_partitions(
-                running_order(fresh).withColumn(BUCKET, bucket_column("raceId", STATE_WIDTH)),
+                running_order(fresh).withColumn(BUCKET, bucket_column("raceId", width)),
                 f"{out}/race_order", BUCKET,
             )
         finally:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from paddock.operators import shaping
 from paddock.sources.tables import FeedArchive
 from paddock.streaming import deliveries as live
 
@@ -50,3 +51,19 @@ def test_first_arrivals_are_stored_in_one_file_for_each_range_of_races(spark, sc
     live.lap_dedupe_handler(scratch)(laps.repartition(8), 0)
     stored = spark.read.parquet(f"{scratch}/first")
     assert stored.count() == 2000 and len(stored.inputFiles()) == 200 // live.STATE_WIDTH
+
+
+def test_a_delivery_in_one_file_is_dealt_over_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shaping, "ROWS_PER_TASK", 100)
+    laps, tasks = spark.range(1000).selectExpr("id % 200 as raceId", "'2030-01-01' as file_date").coalesce(1), []
+    live._per_batch(scratch, lambda _spark, rows, _dates: tasks.append(rows.rdd.getNumPartitions()))(laps, 0)
+    assert tasks == [11]
+
+
+def test_state_is_stored_in_buckets_of_the_given_width(spark, scratch):
+    # Made-up laps of 200 races.
+    laps = spark.range(200).selectExpr(
+        "id as raceId", "id as driverId", "1 as lap", "1 as position", "'1:30.0' as time", "90000 as milliseconds", "'2030-01-01' as file_date"
+    )
+    live.race_order_handler(scratch, width=100)(laps, 0)
+    assert {r[0] for r in spark.read.parquet(f"{scratch}/race_order").select("race_bucket").distinct().collect()} == {0, 1}
