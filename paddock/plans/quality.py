@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import is_clock_time
+from paddock.operators.shaping import deal_by
 
 FACT_FEEDS = ("results", "qualifying", "pit_stops", "lap_times")
 
@@ -57,8 +58,8 @@ def _check(feed: str, check: str, bad_rows: Column, frame: DataFrame) -> DataFra
 
 
 def _repeats(df: DataFrame) -> DataFrame:
-    """One row per distinct whole row with its multiplicity (a partial aggregate)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """One row per distinct whole row with its multiplicity; nearly all rows differ."""
+    return deal_by(df, df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def feed_quality_checks(facts: dict[str, DataFrame], races: DataFrame, drivers: DataFrame) -> DataFrame:

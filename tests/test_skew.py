@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from paddock.operators import shaping
 from paddock.operators.current import current_laps
 from paddock.operators.replay import final_state, strip_history, upsert_history
+from paddock.plans import quality
 
 LAPS = "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int, file_date string"
 
@@ -59,3 +60,12 @@ def test_only_repeated_results_are_sorted_to_choose_one(spark):
 def test_groupings_get_as_many_tasks_as_their_rows_need(spark, monkeypatch):
     monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1000)
     assert shaping.deal_by(spark.range(2500), ["id"]).rdd.getNumPartitions() == 3
+
+
+def test_rows_that_all_differ_are_grouped_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(shaping, "ROWS_PER_TASK", 1000)
+    laps = hot_laps(spark)
+    counted = quality._repeats(laps)
+    assert counted.agg(F.sum("_copies")).first()[0] == laps.count() == 9000
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
