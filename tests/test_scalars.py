@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from paddock.functions.scalars import full_name, gap_ms, lap_time_ms, race_timestamp, utc_date_text
+from paddock.functions.scalars import delivery_clock, full_name, gap_ms, lap_time_ms, race_timestamp, utc_date_text
 
 
 def test_race_timestamp_and_date(spark):
@@ -30,3 +30,10 @@ def test_lap_and_gap_times(spark):
     df = spark.createDataFrame([("1:23.456",), ("12:03.100",), ("",), ("\\N",), ("1:63.000",), ("+5.478",), ("+1 Lap",)], "s string")
     got = [(r[0], r[1]) for r in df.select(lap_time_ms(F.col("s")), gap_ms(F.col("s"))).collect()]
     assert got == [(83456, None), (723100, None), (None, None), (None, None), (None, None), (None, 5478), (None, None)]
+
+
+def test_a_delivery_clock_is_cast_and_takes_only_whole_dates(spark):
+    dates = spark.createDataFrame([(d,) for d in ("2024-01-05", "2024-02-30", "2024-1-5", " 2024-1-05", "", None)], "d string")
+    stamps = dates.select(F.date_format(delivery_clock(F.col("d")), "yyyy-MM-dd HH:mm:ss").alias("t"))
+    assert [r[0] for r in stamps.collect()] == ["2024-01-05 00:00:00", None, None, None, None, None]
+    assert "gettimestamp" not in stamps._jdf.queryExecution().optimizedPlan().toString()

@@ -3,7 +3,9 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from paddock.operators import upsert
 from paddock.operators.replay import repeated_keys, shared_keys, upsert_history
 from paddock.operators.upsert import MergeConflict, merge_rows
 
@@ -81,3 +83,18 @@ def test_only_keys_in_several_rows_are_stored_for_later_counts(spark):
     sent = [(1, "d1"), (2, "d1"), (2, "d2"), (3, "d1"), (3, "d1"), (None, "d1"), (None, "d2")]
     rows = spark.createDataFrame(sent, "id long, file_date string")
     assert sorted(map(tuple, shared_keys(rows, ["id"], "file_date").collect())) == [(2, "d1", 1), (2, "d2", 1), (3, "d1", 2)]
+
+
+def test_only_stored_rows_with_a_delivered_key_take_part_in_a_load(spark, scratch, monkeypatch):
+    stored = [(i, i, "a") for i in range(20)] + [(3, 33, "a"), (None, 0, "a")]
+    rows = spark.createDataFrame(stored, SCHEMA)
+    path, bucket, seen = f"{scratch}/table", F.floor(F.col("k") / 10).cast("long"), []
+    upsert.merge_into_path(spark, path, rows, ["k"], "b", bucket, order="file_date")
+    merge = upsert.merge_rows
+    monkeypatch.setattr(upsert, "merge_rows", lambda old, *a: seen.append(old.count()) or merge(old, *a))
+    delivery = spark.createDataFrame([(3, 7, "b"), (12, 8, "b"), (25, 9, "b"), (None, 1, "b")], SCHEMA)
+    upsert.merge_into_path(spark, path, delivery, ["k"], "b", bucket, order="file_date")
+    assert seen == [3]
+    expected = [r for r in stored if r[0] not in (3, 12)] + [(3, 7, "b"), (3, 7, "b"), (12, 8, "b"), (25, 9, "b"), (None, 1, "b")]
+    got = spark.read.parquet(path).select("k", "v", "file_date").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
