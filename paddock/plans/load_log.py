@@ -17,17 +17,22 @@ from paddock.sources.tables import FeedArchive
 FACTS = ("results", "qualifying", "pit_stops", "lap_times")
 
 
-def feed_outcomes(archive: FeedArchive, feed: str) -> DataFrame:
+def feed_outcomes(archive: FeedArchive, feed: str, counted: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """One row for each delivery of a fact feed, loaded in date order.
 
     A delivery is refused if two of its rows share a key that an accepted
     earlier delivery stored; it changes nothing, and later ones still load.
+    A load that has prepared all deliveries up to some date and counted their
+    ``shared_keys`` passes both as ``counted``; outcomes hold up to that date.
     """
     raw, keys = archive.table(feed), list(FEEDS[feed].keys)
-    rows = prepared_deliveries(FEEDS[feed], raw).select(*keys, "file_date")
-    if feed == "results":
-        rows = save_rows(rows, "prepared")  # several counts read what removing repeated drivers leaves
-    shared = shared_keys(rows, keys, "file_date")
+    if counted:
+        rows, shared = counted[0].select(*keys, "file_date"), counted[1]
+    else:
+        rows = prepared_deliveries(FEEDS[feed], raw).select(*keys, "file_date")
+        if feed == "results":
+            rows = save_rows(rows, "prepared")  # several counts read what removing repeated drivers leaves
+        shared = shared_keys(rows, keys, "file_date")
     refused = F.col("file_date").isin(failing_deliveries(rows, keys, "file_date", shared))
     stored = shared.where(~refused).groupBy(*keys).agg(F.min("file_date").alias("first"), F.min_by("_n", "file_date").alias("copies"))
     conflicts = (
@@ -50,9 +55,14 @@ def feed_outcomes(archive: FeedArchive, feed: str) -> DataFrame:
     )
 
 
-def record_outcomes(spark: SparkSession, archive: FeedArchive, log_path: str, until: str | None = None) -> DataFrame:
-    """Append the outcomes that the stored log lacks, up to delivery ``until``, and return the log."""
-    outcomes = reduce(DataFrame.unionByName, [feed_outcomes(archive, feed) for feed in FACTS])
+def record_outcomes(
+    spark: SparkSession, archive: FeedArchive, log_path: str, until: str | None = None, counted: dict | None = None
+) -> DataFrame:
+    """Append the outcomes that the stored log lacks, up to delivery ``until``, and return the log.
+
+    ``counted`` holds what a load up to ``until`` has counted of each feed (see :func:`feed_outcomes`).
+    """
+    outcomes = reduce(DataFrame.unionByName, [feed_outcomes(archive, feed, (counted or {}).get(feed)) for feed in FACTS])
     if until is not None:
         outcomes = outcomes.where(F.col("file_date") <= until)
     if path_exists(spark, log_path):

@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+from paddock.operators.replay import shared_keys
+from paddock.plans import load_log
 from paddock.plans.load_log import feed_outcomes, record_outcomes
+from paddock.plans.processed import prepared_deliveries
+from paddock.sources.feeds import FEEDS
 from paddock.sources.tables import FACT_TABLES, FeedArchive
 
 DAYS = [f"2024-01-0{d}" for d in range(1, 7)]
@@ -43,3 +47,11 @@ def test_log_matches_replay_and_holds_each_outcome_once(spark, tmp_path, small):
     log = f"{tmp_path}/log"
     record_outcomes(spark, archive, log, until=DAYS[2])
     assert sorted(tuple(r)[1:] for r in record_outcomes(spark, archive, log).collect()) == got
+
+
+def test_log_takes_over_the_keys_that_a_load_has_counted(spark, tmp_path, small, monkeypatch):
+    archive, spec = archive_of(spark, tmp_path, small), FEEDS["pit_stops"]
+    rows = prepared_deliveries(spec, archive.pit_stops)
+    counted = rows, shared_keys(rows, spec.keys, "file_date")
+    monkeypatch.setattr(load_log, "shared_keys", None)  # counting them again would fail
+    assert sorted(tuple(r)[1:] for r in feed_outcomes(archive, "pit_stops", counted).collect()) == replayed()
